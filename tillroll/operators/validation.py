@@ -67,18 +67,29 @@ def prepare_raw(raw: DataFrame) -> DataFrame:
     return C.ensure_columns(raw, ("src_order",) + REQUIRED_FIELDS, optional=("Description",))
 
 
+def _raw(field: str) -> Column:
+    return F.col("raw").getField(field)
+
+
 def validate_lines(raw: DataFrame, rules: Sequence[FieldRule] = ()) -> DataFrame:
-    """Clean, parse and judge every raw line; no line is removed."""
+    """Clean, parse and judge every raw line; no line is removed.
+
+    The eight raw fields move into one struct column ``raw``, untouched. Spark
+    resolves column names case-insensitively, so ``Country`` and the cleaned
+    ``country`` could not live side by side as top-level columns.
+    """
     raw = prepare_raw(raw)
-    df = raw.withColumns({
-        "invoice_no": C.clean_text(F.col("InvoiceNo")),
-        "stock_code": C.upper_key(F.col("StockCode")),
-        "description": C.clean_text(F.col("Description")),
-        "quantity_text": C.clean_text(F.col("Quantity")),
-        "date_text": C.clean_text(F.col("InvoiceDate")),
-        "price_text": C.clean_text(F.col("UnitPrice")),
-        "customer_id": C.customer_key(F.col("CustomerID")),
-        "country": C.clean_text(F.col("Country")),
+    others = [c for c in raw.columns if c not in RAW_FIELDS]
+    df = raw.select(*others, F.struct(*[F.col(f) for f in RAW_FIELDS]).alias("raw"))
+    df = df.withColumns({
+        "invoice_no": C.clean_text(_raw("InvoiceNo")),
+        "stock_code": C.upper_key(_raw("StockCode")),
+        "description": C.clean_text(_raw("Description")),
+        "quantity_text": C.clean_text(_raw("Quantity")),
+        "date_text": C.clean_text(_raw("InvoiceDate")),
+        "price_text": C.clean_text(_raw("UnitPrice")),
+        "customer_id": C.customer_key(_raw("CustomerID")),
+        "country": C.clean_text(_raw("Country")),
     })
     for rule in rules:
         if rule.clean is not None:
@@ -245,7 +256,7 @@ def valid_lines(validated: DataFrame) -> DataFrame:
 
 def quarantine_records(validated: DataFrame) -> DataFrame:
     """Rejected lines as (row, error, data): position, codes, untouched raw values as JSON."""
-    payload = F.to_json(F.struct(*[F.col(f) for f in RAW_FIELDS]), {"ignoreNullFields": "false"})
+    payload = F.to_json(F.col("raw"), {"ignoreNullFields": "false"})
     return validated.where(~is_valid()).select(
         F.col("src_order").alias("row"), "error", payload.alias("data"))
 

@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import ordering, quality, reports, star, validation
+from tillroll.operators import dimensions, ordering, quality, reports, star, validation
+from tillroll.plans import load
+from tillroll.session import materialize, new_work_dir
+from tillroll.sinks import clustered, json_export
+from tillroll.sinks.warehouse import Warehouse
+from tillroll.sources import quarantine
 from tillroll.sources import tables as T
 
 
@@ -245,3 +250,71 @@ def error_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.data_quality_report(_rejects(spark, tables_dir))
+
+
+# Jobs that write. Each builds its warehouse in a fresh folder of the shared
+# work root; jobs over an existing warehouse first copy the stored tables in.
+
+def _fresh_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, "warehouse"))
+
+
+def _stored_copy(spark: SparkSession, tables_dir: str) -> Warehouse:
+    warehouse = _fresh_warehouse(spark)
+    warehouse.seed(T.stored_warehouse(spark, tables_dir))
+    return warehouse
+
+
+def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.run_etl(spark, _lines(spark, tables_dir), _fresh_warehouse(spark))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.full_refresh(spark, _lines(spark, tables_dir), _stored_copy(spark, tables_dir))
+
+
+def append_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.append_table(spark, _lines(spark, tables_dir), _stored_copy(spark, tables_dir))
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.incremental_load(spark, _lines(spark, tables_dir), _stored_copy(spark, tables_dir))
+
+
+def metrics_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.metrics_from_raw(spark, _lines(spark, tables_dir), _fresh_warehouse(spark))
+
+
+def merge_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge new keys into copies of the stored dimensions and write them in place."""
+    warehouse = _stored_copy(spark, tables_dir)
+    merged = dimensions.merge_dimensions(warehouse.read("dim_customers"), warehouse.read("dim_products"),
+                                         _valid(spark, tables_dir))
+    # The merged rows are checkpointed first: they are written over the very
+    # files they were read from.
+    merged = materialize(merged)
+    warehouse.write("dim_customers", dimensions.as_table(merged, "customers", "customer_id", "country"),
+                    "overwrite")
+    warehouse.write("dim_products", dimensions.as_table(merged, "products", "stock_code", "description"),
+                    "overwrite")
+    return merged.select("dimension", "key", "attribute", "origin")
+
+
+def clustered_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "clustered-fact")
+    clustered.write_clustered_fact(_fact(spark, tables_dir), path)
+    return clustered.read_clustered_fact(spark, path)
+
+
+def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, customers = _fact(spark, tables_dir), _customers(spark, tables_dir)
+    path = new_work_dir(spark, "json-export")
+    json_export.export_json({"monthly_revenue": reports.monthly_revenue_growth(fact),
+                             "top_customers": reports.top_customers(fact, customers)}, path)
+    return json_export.read_exported(spark, path)
+
+
+def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "quarantine")
+    quarantine.write_quarantine(validation.quarantine_records(_validated(spark, tables_dir)), path)
+    return quarantine.read_quarantine(spark, path)
