@@ -254,11 +254,11 @@ def valid_lines(validated: DataFrame) -> DataFrame:
         "src_order", *[F.col(src).alias(name) for name, src in TYPED_COLUMNS.items()], "line_total")
 
 
-def quarantine_records(validated: DataFrame) -> DataFrame:
+def quarantine_records(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rejected lines as (row, error, data): position, codes, untouched raw values as JSON."""
     payload = F.to_json(F.col("raw"), {"ignoreNullFields": "false"})
     return validated.where(~is_valid()).select(
-        F.col("src_order").alias("row"), "error", payload.alias("data"))
+        *keep, F.col("src_order").alias("row"), "error", payload.alias("data"))
 
 
 def validation_counts(validated: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import dimensions, ordering, quality, reports, star, validation
 from tillroll.plans import load
+from tillroll.plans import sql_reports as sql_text_reports
 from tillroll.session import materialize, new_work_dir
 from tillroll.sinks import clustered, json_export
 from tillroll.sinks.warehouse import Warehouse
@@ -318,3 +319,7 @@ def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "quarantine")
     quarantine.write_quarantine(validation.quarantine_records(_validated(spark, tables_dir)), path)
     return quarantine.read_quarantine(spark, path)
+
+
+def sql_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sql_text_reports.sql_reports(spark, T.stored_warehouse(spark, tables_dir))
