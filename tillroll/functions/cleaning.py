@@ -19,9 +19,9 @@ NULL_TOKENS = (
 
 GUEST_CUSTOMER = "GUEST_USER"
 
-# Leading or trailing Unicode white space, plus the separators U+001C..U+001F,
-# which is what Python's str.strip() removes. Spark's trim() removes spaces only.
-_OUTER_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# The characters Python's str.strip() removes: Unicode white space plus the
+# separators U+001C..U+001F (29 code points). Spark's trim() removes spaces only.
+WHITE_SPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
 
 
 def missing_to_null(c: Column) -> Column:
@@ -30,8 +30,11 @@ def missing_to_null(c: Column) -> Column:
 
 
 def strip(c: Column) -> Column:
-    """Remove outer white space; inner text, case and nulls are kept."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove outer white space; inner text, case and nulls are kept.
+
+    ``btrim`` walks code points from both ends, with no regular expression.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column) -> Column:

@@ -32,16 +32,20 @@ def quantity_number(s: Column) -> Column:
 
 
 def quantity_reason(s: Column) -> Column:
-    """Why a stripped quantity text is not a whole number above zero, or ``ok``."""
-    whole = F.regexp_extract(s, r"^[+-]?0*([0-9]*)", 1)
-    fraction = F.regexp_extract(s, r"\.([0-9]+)$", 1)
-    negative = s.startswith("-")
-    too_big = (F.length(whole) > len(INT_MAX_TEXT)) | (
-        (F.length(whole) == len(INT_MAX_TEXT)) & (whole > F.lit(INT_MAX_TEXT)))
+    """Why a stripped quantity text is not a whole number above zero, or ``ok``.
+
+    The text is checked against the pattern once; the integer and fraction
+    digits come from one split at the decimal point.
+    """
+    parts = F.split(s, r"\.", 2)
+    integer = F.ltrim(parts.getItem(0), F.lit("+-0"))
+    fraction = F.coalesce(F.try_element_at(parts, F.lit(2)), F.lit(""))
+    too_big = (F.length(integer) > len(INT_MAX_TEXT)) | (
+        (F.length(integer) == len(INT_MAX_TEXT)) & (integer > F.lit(INT_MAX_TEXT)))
     return (F.when(s.isNull(), "missing")
             .when(~s.rlike(DECIMAL_PATTERN), "not_numeric")
-            .when(fraction.rlike("[1-9]"), "not_integer")
-            .when(negative | (whole == ""), "not_positive")
+            .when(F.rtrim(fraction, F.lit("0")) != "", "not_integer")
+            .when(s.startswith("-") | (integer == ""), "not_positive")
             .when(too_big, "out_of_range")
             .otherwise("ok"))
 
@@ -73,21 +77,25 @@ def price_reason(s: Column, price: Column) -> Column:
             .otherwise("ok"))
 
 
-def _int(c: Column) -> Column:
-    return c.try_cast("int")
+def invoice_timestamp(s: Column) -> Column:
+    """Wall-clock timestamp of a stripped date text in one of the two layouts.
 
+    The layout is recognised by pattern; the fields then come from a single
+    split on the separators, and ``try_make_timestamp_ntz`` rejects
+    impossible calendar dates.
+    """
+    p = F.split(s, "[-/ :]")
 
-def invoice_timestamp(s: Column) -> Column:
-    """Wall-clock timestamp of a stripped date text in one of the two layouts."""
-    def build(pattern, y, mo, d, h, mi, sec):
-        parts = [_int(F.regexp_extract(s, pattern, i)) if i else F.lit(0) for i in (y, mo, d, h, mi, sec)]
-        seconds = parts[5]
-        ts = F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4], seconds)
-        # make_timestamp treats second 60 as the next minute; a text clock does not.
-        return F.when(seconds < 60, ts)
-
-    return (F.when(s.rlike(ISO_PATTERN), build(ISO_PATTERN, 1, 2, 3, 4, 5, 6))
-            .when(s.rlike(US_PATTERN), build(US_PATTERN, 3, 1, 2, 4, 5, 0)))
+    def field(i):
+        return p.getItem(i).try_cast("int")
+
+    def build(year, month, day, hour, minute, second):
+        ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+        # make_timestamp reads second 60 as the next minute; a written clock does not.
+        return F.when(second < 60, ts)
+
+    return (F.when(s.rlike(ISO_PATTERN), build(field(0), field(1), field(2), field(3), field(4), field(5)))
+            .when(s.rlike(US_PATTERN), build(field(2), field(0), field(1), field(3), field(4), F.lit(0))))
 
 
 def date_reason(s: Column, ts: Column) -> Column:

@@ -118,49 +118,47 @@ def _too_long(name: str, width: int) -> Column:
     return F.char_length(F.col(name)) > width
 
 
+def _storage_flags() -> dict[str, Column]:
+    """Boolean column per storage-limit code, in field order."""
+    return {
+        "InvoiceNo:too_long": _too_long("invoice_no", KEY_WIDTH),
+        "StockCode:too_long": _too_long("stock_code", KEY_WIDTH),
+        "UnitPrice:out_of_range": P.exceeds_money(F.col("price_num")) | P.exceeds_money(F.col("line_total")),
+        "CustomerID:too_long": _too_long("customer_id", KEY_WIDTH),
+        "Country:too_long": _too_long("country", COUNTRY_WIDTH),
+    }
+
+
 def _storage_violations() -> Column:
-    """Codes for values that pass the field rules' reading but not the columns."""
-    total = F.col("line_total")
-    codes = [
-        F.when(_too_long("invoice_no", KEY_WIDTH), F.lit("InvoiceNo:too_long")),
-        F.when(_too_long("stock_code", KEY_WIDTH), F.lit("StockCode:too_long")),
-        F.when(P.exceeds_money(F.col("price_num")) | P.exceeds_money(total),
-               F.lit("UnitPrice:out_of_range")),
-        F.when(_too_long("customer_id", KEY_WIDTH), F.lit("CustomerID:too_long")),
-        F.when(_too_long("country", COUNTRY_WIDTH), F.lit("Country:too_long")),
-    ]
-    return F.array_compact(F.array(*codes))
+    """Codes for values that would not fit the warehouse columns, in field order."""
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(flag, F.array(F.lit(code))).otherwise(none)
+                      for code, flag in _storage_flags().items()])
 
 
 def _field_code(field: str, rules: Sequence[FieldRule]) -> Column:
     """The one code of a field: built-in reason, then storage limit, then custom rule."""
     text = F.col(TEXT_COLUMN[field])
-    builtin = None
+    parts = []
     if field in ("InvoiceNo", "StockCode", "Country"):
-        builtin = F.when(text.isNull(), F.lit("missing"))
+        parts.append(F.when(text.isNull(), F.lit("missing")))
     elif field == "Quantity":
-        builtin = F.when(F.col("quantity_reason") != "ok", F.col("quantity_reason"))
+        parts.append(F.nullif(F.col("quantity_reason"), F.lit("ok")))
     elif field == "InvoiceDate":
-        builtin = F.when(F.col("date_reason") != "ok", F.col("date_reason"))
+        parts.append(F.nullif(F.col("date_reason"), F.lit("ok")))
     elif field == "UnitPrice":
-        builtin = F.when(F.col("price_reason") != "ok", F.col("price_reason"))
-    storage = None
+        parts.append(F.nullif(F.col("price_reason"), F.lit("ok")))
+    limit = "out_of_range" if field == "UnitPrice" else "too_long"
     if field in ("InvoiceNo", "StockCode", "UnitPrice", "CustomerID", "Country"):
-        code = F.lit(f"{field}:")
-        storage = F.when(F.array_contains(F.col("violations"), F.concat(code, F.lit(
-            "out_of_range" if field == "UnitPrice" else "too_long"))),
-            F.lit("out_of_range" if field == "UnitPrice" else "too_long"))
-    custom = None
+        parts.append(F.when(F.array_contains(F.col("violations"), f"{field}:{limit}"), F.lit(limit)))
     for rule in rules:
         if rule.field == field and rule.check is not None:
-            ok = F.coalesce(rule.check(text), F.lit(False))
-            branch = F.when(~ok, F.lit(rule.reason))
-            custom = branch if custom is None else F.coalesce(custom, branch)
-    parts = [c for c in (builtin, storage, custom) if c is not None]
+            parts.append(F.when(~F.coalesce(rule.check(text), F.lit(False)), F.lit(rule.reason)))
     if not parts:
         return F.lit(None).cast("string")
     reason = parts[0] if len(parts) == 1 else F.coalesce(*parts)
-    return F.when(reason.isNotNull(), F.concat(F.lit(f"{field}:"), reason))
+    # concat is null when the reason is null, so a passing field adds nothing.
+    return F.concat(F.lit(f"{field}:"), reason)
 
 
 def _error_string(rules: Sequence[FieldRule]) -> Column:
@@ -202,7 +200,10 @@ def parse_invoice_date(raw: DataFrame) -> DataFrame:
 def check_required(raw: DataFrame) -> DataFrame:
     raw = prepare_raw(raw)
     flags = [F.when(C.missing_to_null(F.col(f)).isNull(), F.lit(f)) for f in NOT_NULL_FIELDS]
-    return raw.select("src_order", F.array_compact(F.array(*flags)).alias("missing"))
+    none = F.array().cast("array<string>")
+    listed = [F.when(C.missing_to_null(F.col(f)).isNull(), F.array(F.lit(f))).otherwise(none)
+              for f in NOT_NULL_FIELDS]
+    return raw.select("src_order", F.concat(*listed).alias("missing"))
 
 
 def check_quantity(raw: DataFrame) -> DataFrame:

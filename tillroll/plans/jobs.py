@@ -21,7 +21,7 @@ from tillroll.sources import tables as T
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.load(spark, tables_dir, T.INVOICE_LINES)
+    return T.spread(T.load(spark, tables_dir, T.INVOICE_LINES))
 
 
 def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def check_unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_storage_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.check_storage_limits(_lines(spark, tables_dir))
+    staged = _staged(spark, tables_dir)
+    return staged.where(F.size("violations") > 0).select("src_order", "violations")
 
 
 def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def split_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.quarantine_records(_validated(spark, tables_dir))
+    return validation.quarantine_records(_staged(spark, tables_dir))
 
 
 def validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,12 +118,21 @@ def custom_field_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         validation.FieldRule("Country", reason="unspecified",
                              check=lambda c: F.lower(c) != F.lit("unspecified")),
     ]
-    v = validation.validate_lines(_lines(spark, tables_dir), rules)
-    return v.select("src_order", "description", "country", "error")
+    staged = load.stage_lines(spark, _lines(spark, tables_dir), new_work_dir(spark, "stage"), rules)
+    return staged.select("src_order", "description", "error")
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated lines written once to the shared work folder, then read back.
+
+    Jobs that filter on the validation result read this table, so the rules
+    run once and the filter cannot be pushed into them.
+    """
+    return load.stage_lines(spark, _lines(spark, tables_dir), new_work_dir(spark, "stage"))
 
 
 def _valid(spark, tables_dir):
-    return validation.valid_lines(_validated(spark, tables_dir))
+    return validation.valid_lines(_staged(spark, tables_dir))
 
 
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +327,7 @@ def export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "quarantine")
-    quarantine.write_quarantine(validation.quarantine_records(_validated(spark, tables_dir)), path)
+    quarantine.write_quarantine(validation.quarantine_records(_staged(spark, tables_dir)), path)
     return quarantine.read_quarantine(spark, path)
 
 

@@ -25,7 +25,7 @@ from tillroll.operators import reports, star, validation
 from tillroll.session import new_work_dir
 from tillroll.sinks.warehouse import TABLES, Warehouse
 
-STAGED_COLUMNS = ("src_order", "error", "line_total", "raw") + tuple(
+STAGED_COLUMNS = ("src_order", "error", "violations", "line_total", "raw") + tuple(
     dict.fromkeys(validation.TYPED_COLUMNS.values()))
 
 
@@ -39,7 +39,12 @@ def _ts_literal(ts: dt.datetime) -> Column:
 
 def stage_lines(spark: SparkSession, lines: DataFrame, stage_path: str,
                 rules: Sequence[validation.FieldRule] = ()) -> DataFrame:
-    """Validate every line once and write the result to ``stage_path``."""
+    """Validate every line once and write the result to ``stage_path``.
+
+    Besides cutting lineage, the written table is an optimization boundary:
+    a filter on ``error`` over the live rule expressions would be pushed
+    below them and inline every rule once per reference.
+    """
     validated = validation.validate_lines(lines, rules)
     validated.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)

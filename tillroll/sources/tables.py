@@ -22,6 +22,19 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than cores.
+
+    Parquet splits by row group, so a small file with a few large row groups
+    is read by a few tasks while the per-line rules are CPU-heavy. A large
+    input already has far more splits than cores and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def stored_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The stored warehouse tables under their warehouse names."""
     return {
