@@ -37,9 +37,12 @@ def add_positions(df: DataFrame, order_col: str, out_col: str = "row_index",
     probabilities = [i / n for i in range(1, n)]
     cuts = df.approxQuantile(order_col, probabilities, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
-    keyed = df.withColumn(_KEY, F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET,
-                          handleInvalid="keep").transform(keyed).drop(_KEY)
+    if len(splits) < 3:
+        bucketed = df.withColumn(_BUCKET, F.lit(0.0))
+    else:
+        keyed = df.withColumn(_KEY, F.col(order_col).cast("double"))
+        bucketed = Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET,
+                              handleInvalid="keep").transform(keyed).drop(_KEY)
 
     sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -56,8 +59,9 @@ def source_row_index(lines: DataFrame) -> DataFrame:
     return add_positions(lines.select("src_order"), "src_order", "row_index")
 
 
-def transaction_ids(valid: DataFrame, first: int = 0, order_col: str = "src_order") -> DataFrame:
+def transaction_ids(valid: DataFrame, first: int = 0, order_col: str = "src_order",
+                    buckets: int | None = None) -> DataFrame:
     """Valid lines with ``transaction_id`` TXN_<first + position>, gap-free."""
-    numbered = add_positions(valid, order_col, "_txn")
+    numbered = add_positions(valid, order_col, "_txn", buckets)
     txn = F.concat(F.lit("TXN_"), (F.col("_txn") + F.lit(first)).cast("string"))
     return numbered.withColumn("transaction_id", txn).drop("_txn")
