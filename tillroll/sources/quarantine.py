@@ -31,7 +31,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
         df.limit(0).collect()
         return df
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")() or err):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
