@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import reports, star, validation
 from tillroll.session import new_work_dir
-from tillroll.sinks.warehouse import TABLES, Warehouse
+from tillroll.sinks.warehouse import SCHEMAS, TABLES, Warehouse
 
 STAGED_COLUMNS = ("src_order", "error", "violations", "line_total", "raw") + tuple(
     dict.fromkeys(validation.TYPED_COLUMNS.values()))
@@ -77,13 +77,15 @@ def run_etl(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
     staged = stage_lines(spark, lines, new_work_dir(spark, "stage"), rules)
     warehouse.write_quarantine(validation.quarantine_records(staged))
     valid = validation.valid_lines(staged)
-    written = {"quarantine": warehouse.read_quarantine().count()}
+    # The staged table holds exactly the quarantined lines; counting there
+    # avoids parsing the CSV again.
+    written = {"quarantine": staged.where(~validation.is_valid()).count()}
     if valid.limit(1).count() == 0:
         written.update({name: 0 for name in TABLES})
     else:
         if truncate_first:
             for name in TABLES:
-                warehouse.write(name, spark.createDataFrame([], warehouse_schema(name)), "overwrite")
+                warehouse.write(name, spark.createDataFrame([], SCHEMAS[name]), "overwrite")
         customers, products = build_dimensions(valid, run_ts)
         warehouse.write("dim_customers", customers, "overwrite")
         warehouse.write("dim_products", products, "overwrite")
@@ -93,11 +95,6 @@ def run_etl(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
     return _rows(spark, [(n, int(written[n])) for n in order], "output_name string, rows_written bigint")
 
 
-def warehouse_schema(name: str) -> str:
-    from tillroll.sinks.warehouse import SCHEMAS
-    return SCHEMAS[name]
-
-
 def full_refresh(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the three tables with a new load; refuse when nothing is valid."""
     before = _counts(warehouse)
@@ -176,10 +173,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
     warehouse.write("dim_customers", spark.read.parquet(customers_path), "append")
     warehouse.write("dim_products", spark.read.parquet(products_path), "append")
     warehouse.write("fact_transactions", star.fact_transactions(valid, first_id), "append")
-    if "file_name" in staged.columns or "file_name" in lines.columns:
+    if "file_name" in lines.columns:
         lines.select("file_name").distinct().write.mode("append").parquet(warehouse.path(LEDGER))
     after = _counts(warehouse)
-    quarantined = warehouse.read_quarantine().count()
+    quarantined = staged.where(~validation.is_valid()).count()
     rows = [(n, before[n], after[n] - before[n], after[n]) for n in TABLES]
     rows.append(("quarantine", 0, quarantined, quarantined))
     return _rows(spark, rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")

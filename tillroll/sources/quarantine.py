@@ -34,7 +34,3 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-
-
-def quarantine_state(df: DataFrame | None) -> str:
-    return "missing" if df is None else "present"
