@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import json
 import math
+import os
 
 import duckdb
 
@@ -13,10 +14,16 @@ TABLES = ("invoice_lines", "landing_files", "warehouse_customers", "warehouse_pr
           "warehouse_transactions", "rejected_lines")
 
 
+def _glob(path: str) -> str:
+    return f"{path}/*.parquet" if os.path.isdir(path) else path
+
+
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+        path = f"{tables_dir}/{name}.parquet"
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_glob(path)}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
 

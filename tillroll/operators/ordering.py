@@ -20,21 +20,32 @@ _BUCKET = "_position_bucket"
 _KEY = "_position_key"
 
 
+# Rows per numbering bucket: one task sorts one bucket, so this bounds its work.
+ROWS_PER_BUCKET = 4_000_000
+
+
 def bucket_count(df: DataFrame) -> int:
-    """One bucket per shuffle partition: the parallelism the session is sized for."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """At least one bucket per shuffle partition, more when buckets would grow large.
+
+    The row count is a cheap pass over a materialized input (Parquet counts
+    come from footers), and keeps every bucket near ``ROWS_PER_BUCKET`` rows
+    however large the input is.
+    """
+    partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(partitions, -(-df.count() // ROWS_PER_BUCKET))
 
 
 def add_positions(df: DataFrame, order_col: str, out_col: str = "row_index",
                   buckets: int | None = None) -> DataFrame:
     """Add ``out_col``: the number of rows of ``df`` with a smaller ``order_col``.
 
-    ``order_col`` must be unique and non-null. ``df`` is read three times
-    (quantiles, bucket counts, numbering), so pass a materialized frame when
-    its upstream work is expensive.
+    ``order_col`` must be unique and non-null. ``df`` is read a few times
+    (row count, quantiles, bucket counts, numbering), so pass a materialized
+    frame when its upstream work is expensive.
     """
     n = buckets or bucket_count(df)
     probabilities = [i / n for i in range(1, n)]
+    # A rank error below a quarter bucket keeps bucket sizes within 50% of even.
     cuts = df.approxQuantile(order_col, probabilities, 1.0 / (4 * n)) if n > 1 else []
     splits = [float("-inf")] + sorted(set(cuts)) + [float("inf")]
     if len(splits) < 3:
