@@ -46,7 +46,10 @@ def stage_lines(spark: SparkSession, lines: DataFrame, stage_path: str,
     below them and inline every rule once per reference.
     """
     validated = validation.validate_lines(lines, rules)
-    validated.select(*STAGED_COLUMNS).write.mode("overwrite").parquet(stage_path)
+    # Raw values are only needed for the quarantine payload of rejected lines.
+    columns = [F.when(~validation.is_valid(), F.col("raw")).alias("raw") if c == "raw" else F.col(c)
+               for c in STAGED_COLUMNS]
+    validated.select(*columns).write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)
 
 
@@ -108,6 +111,7 @@ def full_refresh(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) ->
 
 def append_table(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append a newly built load (ids from TXN_0) to the tables, dimensions first."""
+    warehouse.create()
     before = _counts(warehouse)
     staged = stage_lines(spark, lines, new_work_dir(spark, "stage"))
     valid = validation.valid_lines(staged)
@@ -155,6 +159,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
     Lines of a file this warehouse already loaded are skipped, so running the
     job again on the same delivery adds nothing.
     """
+    warehouse.create()
     before = _counts(warehouse)
     if "file_name" in lines.columns:
         lines = lines.join(_ledger(spark, warehouse).distinct(), "file_name", "left_anti")
