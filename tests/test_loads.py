@@ -80,8 +80,8 @@ def test_incremental_load_continues_ids_and_skips_loaded_files(spark, scratch_di
 
 
 def test_restart_after_stop_matches_one_run(spark, scratch_dir):
-    reference = Warehouse(spark, os.path.join(scratch_dir, "one_run"))
-    load.restartable_load(spark, edge_lines(spark), reference, os.path.join(scratch_dir, "p1"))
+    one_run = Warehouse(spark, os.path.join(scratch_dir, "one_run"))
+    load.restartable_load(spark, edge_lines(spark), one_run, os.path.join(scratch_dir, "p1"))
     for stop_before in ("quarantine", "dim_products", "fact_transactions"):
         warehouse = Warehouse(spark, os.path.join(scratch_dir, f"stopped_{stop_before}"))
         progress = os.path.join(scratch_dir, f"p_{stop_before}")
@@ -95,7 +95,7 @@ def test_restart_after_stop_matches_one_run(spark, scratch_dir):
         result = counts(load.restartable_load(spark, edge_lines(spark), warehouse, progress))
         assert result["fact_transactions"] == len(VALID)
         for name in ("dim_customers", "dim_products", "fact_transactions"):
-            assert table_rows(warehouse, name) == table_rows(reference, name)
+            assert table_rows(warehouse, name) == table_rows(one_run, name)
 
 
 def test_per_folder_loads_number_each_folder_from_zero(spark, scratch_dir):

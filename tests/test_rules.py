@@ -108,3 +108,14 @@ def test_custom_rule_adds_a_code_after_builtin_ones(spark):
 def test_rules_run_without_python(spark):
     plan = validation.validate_rows(edge_lines(spark))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_line_numbering_uses_a_partitioned_window(spark, scratch_dir):
+    import os
+
+    from tillroll.plans import load
+
+    staged = load.stage_lines(spark, edge_lines(spark), os.path.join(scratch_dir, "staged"))
+    plan = star.fact_transactions(validation.valid_lines(staged))._jdf.queryExecution().executedPlan().toString()
+    numbering = [line for line in plan.splitlines() if "row_number()" in line]
+    assert numbering and all("windowspecdefinition(_position_bucket" in line for line in numbering)
