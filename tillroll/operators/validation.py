@@ -250,13 +250,21 @@ def split_valid(validated: DataFrame) -> DataFrame:
 
 
 def valid_lines(validated: DataFrame) -> DataFrame:
-    """The valid lines with the eight typed fields and the line total."""
+    """The valid lines with the eight typed fields and the line total.
+
+    Pass lines staged by ``tillroll.plans.load.stage_lines``: over the live
+    rule expressions, Catalyst pushes this filter below the rules and inlines
+    each rule once per reference, which multiplies the work per line.
+    """
     return validated.where(is_valid()).select(
         "src_order", *[F.col(src).alias(name) for name, src in TYPED_COLUMNS.items()], "line_total")
 
 
 def quarantine_records(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rejected lines as (row, error, data): position, codes, untouched raw values as JSON."""
+    """Rejected lines as (row, error, data): position, codes, untouched raw values as JSON.
+
+    Like ``valid_lines``, this filters on ``error``; pass staged lines.
+    """
     payload = F.to_json(F.col("raw"), {"ignoreNullFields": "false"})
     return validated.where(~is_valid()).select(
         *keep, F.col("src_order").alias("row"), "error", payload.alias("data"))
