@@ -144,33 +144,44 @@ KPI_COLUMNS = ("total_records_processed", "valid_records_loaded", "invalid_recor
                "average_order_value", "total_items_sold")
 
 
+def _one_row(parts: dict[str, DataFrame], value_type: str) -> DataFrame:
+    """One row with a column per named one-row, one-column frame (no join)."""
+    tagged = None
+    for name, df in parts.items():
+        t = df.select(F.lit(name).alias("_name"), F.col(df.columns[0]).cast(value_type).alias("_value"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    return tagged.agg(*[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in parts])
+
+
 def kpis(fact: DataFrame, customer_count: DataFrame, product_count: DataFrame,
          rejected_count: DataFrame) -> DataFrame:
     """The nine headline KPIs from one pass over the fact and three one-row counts.
 
     ``customer_count``, ``product_count`` and ``rejected_count`` are one-row
-    frames with a single column ``n``; the cross join combines four one-row
-    frames, so its size is fixed.
+    frames with a single column ``n``; all parts are stacked and folded into
+    one row by a single aggregate.
     """
     facts = fact.agg(
-        F.count(F.lit(1)).alias("valid_records_loaded"),
-        F.sum("total_amount").alias("_revenue"),
-        F.avg("total_amount").alias("_avg"),
-        F.sum(F.col("quantity").cast("long")).alias("_items"))
-    row = (facts.crossJoin(customer_count.select(F.col("n").alias("total_customers")))
-           .crossJoin(product_count.select(F.col("n").alias("total_products")))
-           .crossJoin(rejected_count.select(F.col("n").alias("invalid_records_rejected"))))
-    valid, rejected = F.col("valid_records_loaded"), F.col("invalid_records_rejected")
+        F.count(F.lit(1)).cast("decimal(38,6)").alias("valid"),
+        F.sum("total_amount").cast("decimal(38,6)").alias("revenue"),
+        F.avg("total_amount").cast("decimal(38,6)").alias("mean"),
+        F.sum(F.col("quantity").cast("long")).cast("decimal(38,6)").alias("items"))
+    row = _one_row({
+        "valid": facts.select("valid"), "revenue": facts.select("revenue"), "mean": facts.select("mean"),
+        "items": facts.select("items"), "customers": customer_count, "products": product_count,
+        "rejected": rejected_count}, "decimal(38,6)")
+    valid, rejected = F.col("valid").cast("long"), F.col("rejected").cast("long")
     return row.select(
-        (valid + rejected).cast("long").alias("total_records_processed"),
-        valid.cast("long").alias("valid_records_loaded"),
-        rejected.cast("long").alias("invalid_records_rejected"),
+        (valid + rejected).alias("total_records_processed"),
+        valid.alias("valid_records_loaded"),
+        rejected.alias("invalid_records_rejected"),
         quality_pct(valid, rejected).alias("data_quality_percentage"),
-        F.coalesce(F.round(F.col("_revenue"), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
-        F.col("total_customers").cast("long").alias("total_customers"),
-        F.col("total_products").cast("long").alias("total_products"),
-        F.coalesce(F.round(F.col("_avg"), 2).cast("double"), F.lit(0.0)).alias("average_order_value"),
-        F.coalesce(F.col("_items"), F.lit(0)).cast("long").alias("total_items_sold"))
+        F.coalesce(F.round(F.col("revenue"), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
+        F.col("customers").cast("long").alias("total_customers"),
+        F.col("products").cast("long").alias("total_products"),
+        F.coalesce(F.round(F.col("mean").cast("decimal(14,6)"), 2).cast("double"), F.lit(0.0))
+         .alias("average_order_value"),
+        F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("total_items_sold"))
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -217,14 +228,17 @@ def revenue_reconciliation(fact: DataFrame, customers: DataFrame, products: Data
     """Each breakdown's total against the grand total, with the gap."""
     wide = "decimal(38,2)"
 
-    def total(df, col, name):
-        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast(wide).alias("breakdown_total")) \
-                 .select(F.lit(name).alias("breakdown"), "breakdown_total")
-
-    parts = (total(monthly_revenue(fact), "monthly_revenue", "month")
-             .unionByName(total(customer_spend(fact, customers), "total_spent", "customer"))
-             .unionByName(total(product_revenue(fact, products), "revenue", "product")))
-    grand = fact.agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast(wide).alias("grand_total"))
-    return (parts.crossJoin(grand)
-            .select("breakdown", "breakdown_total", "grand_total",
-                    (F.col("grand_total") - F.col("breakdown_total")).cast(wide).alias("difference")))
+    def total(df, col):
+        return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast(wide).alias("t"))
+
+    row = _one_row({
+        "month": total(monthly_revenue(fact), "monthly_revenue"),
+        "customer": total(customer_spend(fact, customers), "total_spent"),
+        "product": total(product_revenue(fact, products), "revenue"),
+        "grand": total(fact, "total_amount"),
+    }, wide)
+    rows = F.array(*[F.struct(F.lit(name).alias("breakdown"), F.col(name).alias("breakdown_total"),
+                              F.col("grand").alias("grand_total"))
+                     for name in ("month", "customer", "product")])
+    return (row.select(F.inline(rows))
+            .withColumn("difference", (F.col("grand_total") - F.col("breakdown_total")).cast(wide)))
