@@ -21,11 +21,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import cleaning as C
 from tillroll.functions import money as M
 from tillroll.functions import parsing as P
+from tillroll.schema import RAW_FIELDS, REQUIRED_FIELDS
 
-RAW_FIELDS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
-              "UnitPrice", "CustomerID", "Country")
-REQUIRED_FIELDS = ("InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "UnitPrice",
-                   "CustomerID", "Country")
 # Fields that are rejected when missing; Quantity and UnitPrice have own rules.
 NOT_NULL_FIELDS = ("InvoiceNo", "StockCode", "InvoiceDate", "Country")
 
