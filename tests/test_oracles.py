@@ -53,6 +53,14 @@ CASES = {
     "load_metrics": (jobs.load_metrics, W.LOAD_METRICS_SQL, ()),
     "format_kpis": (jobs.format_kpis, W.FORMAT_KPIS_SQL, ()),
     "sanitize_values": (jobs.sanitize_values, W.SANITIZE_VALUES_SQL, ()),
+    "run_etl": (jobs.run_etl, L.LOAD_OUTPUTS_SQL, ()),
+    "metrics_from_raw": (jobs.metrics_from_raw, L.METRICS_FROM_RAW_SQL, ()),
+    "full_refresh": (jobs.full_refresh, L.FULL_REFRESH_SQL, ()),
+    "append_table": (jobs.append_table, L.APPEND_TABLE_SQL, ()),
+    "incremental_load": (jobs.incremental_load, L.INCREMENTAL_LOAD_SQL, ()),
+    "merge_dimensions": (jobs.merge_dimensions, L.MERGE_DIMENSIONS_SQL, ()),
+    "clustered_fact": (jobs.clustered_fact, W.CLUSTERED_FACT_SQL, ()),
+    "write_quarantine": (jobs.write_quarantine, L.QUARANTINE_RECORDS_SQL, (2,)),
 }
 
 FOLDERS = ("sf0.001", "odd")

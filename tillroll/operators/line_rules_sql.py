@@ -213,3 +213,86 @@ SELECT 'TXN_' || CAST(valid_position AS VARCHAR) AS transaction_id, invoice_no,
        qty AS quantity, unit_price_cents AS unit_price, total_cents AS total_amount,
        invoice_ts AS transaction_date
 FROM valid""")
+
+# What the loads built from invoice_lines return.
+
+STREAM_MONTHLY_REVENUE_SQL = _with("""
+SELECT strftime(invoice_ts, '%Y-%m') AS month, CAST(sum(total_cents) AS DECIMAL(20, 2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS lines
+FROM valid GROUP BY 1""")
+
+STREAM_ERROR_COUNTS_SQL = _with("""
+SELECT error, CAST(count(*) AS BIGINT) AS "rows" FROM judged WHERE error <> '' GROUP BY error""")
+
+LOAD_OUTPUTS_SQL = _with("""
+SELECT 'dim_customers' AS output_name, CAST(count(DISTINCT customer_id) AS BIGINT) AS rows_written FROM valid
+UNION ALL SELECT 'dim_products', CAST(count(DISTINCT stock_code) AS BIGINT) FROM valid
+UNION ALL SELECT 'fact_transactions', CAST(count(*) AS BIGINT) FROM valid
+UNION ALL SELECT 'quarantine', CAST(count(*) AS BIGINT) FROM judged WHERE error <> ''""")
+
+METRICS_FROM_RAW_SQL = _with("""
+SELECT CAST(count(*) AS BIGINT) AS total_records_processed,
+       CAST(count(*) FILTER (WHERE error = '') AS BIGINT) AS valid_records_loaded,
+       CAST(count(*) FILTER (WHERE error <> '') AS BIGINT) AS invalid_records_rejected,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE CAST(round(CAST(count(*) FILTER (WHERE error = '') AS DECIMAL(38, 10)) / count(*) * 100, 2)
+                      AS DOUBLE) END AS data_quality_percentage,
+       (SELECT CAST(coalesce(sum(total_cents), 0) AS DOUBLE) FROM valid) AS total_revenue,
+       (SELECT CAST(count(DISTINCT customer_id) AS BIGINT) FROM valid) AS total_customers,
+       (SELECT CAST(count(DISTINCT stock_code) AS BIGINT) FROM valid) AS total_products,
+       (SELECT CAST(coalesce(round(CAST(avg(total_cents) AS DECIMAL(38, 10)), 2), 0) AS DOUBLE) FROM valid)
+           AS average_order_value,
+       (SELECT CAST(coalesce(sum(qty), 0) AS BIGINT) FROM valid) AS total_items_sold
+FROM judged""")
+
+
+def _stored_counts() -> str:
+    return """
+stored AS (
+    SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS n FROM warehouse_customers
+    UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM warehouse_products
+    UNION ALL SELECT 'fact_transactions', CAST(count(*) AS BIGINT) FROM warehouse_transactions
+),
+built AS (
+    SELECT 'dim_customers' AS table_name, CAST(count(DISTINCT customer_id) AS BIGINT) AS n FROM valid
+    UNION ALL SELECT 'dim_products', CAST(count(DISTINCT stock_code) AS BIGINT) FROM valid
+    UNION ALL SELECT 'fact_transactions', CAST(count(*) AS BIGINT) FROM valid
+)"""
+
+
+FULL_REFRESH_SQL = f"WITH {VALIDATED_LINES_CTE},{_stored_counts()}" + """
+SELECT s.table_name, s.n AS rows_before,
+       CASE WHEN (SELECT count(*) FROM valid) > 0 THEN b.n ELSE s.n END AS rows_after
+FROM stored s JOIN built b USING (table_name)"""
+
+APPEND_TABLE_SQL = f"WITH {VALIDATED_LINES_CTE},{_stored_counts()}" + """
+SELECT s.table_name, s.n AS rows_before, b.n AS rows_appended, s.n + b.n AS rows_after
+FROM stored s JOIN built b USING (table_name)"""
+
+INCREMENTAL_LOAD_SQL = f"WITH {VALIDATED_LINES_CTE},{_stored_counts()}," + """
+added AS (
+    SELECT 'dim_customers' AS table_name, CAST(count(DISTINCT customer_id) AS BIGINT) AS n FROM valid
+    WHERE customer_id NOT IN (SELECT customer_id FROM warehouse_customers WHERE customer_id IS NOT NULL)
+    UNION ALL SELECT 'dim_products', CAST(count(DISTINCT stock_code) AS BIGINT) FROM valid
+    WHERE stock_code NOT IN (SELECT stock_code FROM warehouse_products WHERE stock_code IS NOT NULL)
+    UNION ALL SELECT 'fact_transactions', CAST(count(*) AS BIGINT) FROM valid
+)
+SELECT s.table_name, s.n AS rows_before, a.n AS rows_added, s.n + a.n AS rows_after
+FROM stored s JOIN added a USING (table_name)
+UNION ALL
+SELECT 'quarantine', CAST(0 AS BIGINT), CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT)
+FROM judged WHERE error <> ''"""
+
+MERGE_DIMENSIONS_SQL = _with("""
+SELECT 'customers' AS dimension, customer_id AS "key", country AS attribute, 'stored' AS origin
+FROM warehouse_customers
+UNION ALL
+SELECT 'customers', customer_id, arg_min_null(ctry, src_order), 'new' FROM valid
+WHERE customer_id NOT IN (SELECT customer_id FROM warehouse_customers WHERE customer_id IS NOT NULL)
+GROUP BY customer_id
+UNION ALL
+SELECT 'products', stock_code, description, 'stored' FROM warehouse_products
+UNION ALL
+SELECT 'products', stock_code, arg_min_null(descr, src_order), 'new' FROM valid
+WHERE stock_code NOT IN (SELECT stock_code FROM warehouse_products WHERE stock_code IS NOT NULL)
+GROUP BY stock_code""")

@@ -174,3 +174,8 @@ SELECT transaction_id, invoice_no, customer_id, stock_code, quantity,
        CAST(unit_price AS DOUBLE) AS unit_price, CAST(total_amount AS DOUBLE) AS total_amount,
        strftime(transaction_date, '%Y-%m-%dT%H:%M:%S') AS transaction_date
 FROM warehouse_transactions"""
+
+CLUSTERED_FACT_SQL = """
+SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM warehouse_transactions"""
+
+READ_QUARANTINE_SQL = """SELECT "row", error, data FROM rejected_lines"""
