@@ -101,6 +101,7 @@ def test_landing_folders_prefer_workbook_and_report_failures(spark, scratch_dir)
     write(os.path.join(root, "both", "online_retail.csv"), CSV_TEXT.encode("utf-8"))
     write(os.path.join(root, "csv_only", "online_retail.csv"), CSV_TEXT.encode("utf-8"))
     write(os.path.join(root, "note_only", "readme.txt"), b"made-up note")
+    write(os.path.join(root, "broken", "Online Retail.xlsx"), b"made-up bytes, not a zip archive")
     write(os.path.join(root, "no_quantity", "online_retail.csv"),
           b"InvoiceNo,StockCode,InvoiceDate,UnitPrice,CustomerID,Country\n1,A,2010-12-01 08:26:00,1,5,UK\n")
     read = landing.read_raw(spark, root)
@@ -112,6 +113,7 @@ def test_landing_folders_prefer_workbook_and_report_failures(spark, scratch_dir)
     assert problems["both"] is None and problems["csv_only"] is None
     assert problems["note_only"] == "no workbook or CSV file"
     assert problems["no_quantity"] == "missing columns: Quantity"
+    assert problems["broken"].startswith("missing columns: InvoiceNo")
 
 
 def test_quarantine_round_trip_and_missing_file(spark, scratch_dir):
