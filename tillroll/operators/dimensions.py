@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import star
 
-MERGED_SCHEMA = "dimension string, key string, attribute string, origin string"
-
 
 def merge_dimension(stored: DataFrame, valid: DataFrame, dimension: str, key: str,
                     attribute: str, run_ts: Column | None = None) -> DataFrame:

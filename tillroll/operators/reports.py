@@ -139,11 +139,6 @@ def quality_pct(valid: Column, rejected: Column) -> Column:
     return F.coalesce(F.round(F.try_divide(valid.cast("double"), total) * 100, 2), F.lit(0.0)).cast("double")
 
 
-KPI_COLUMNS = ("total_records_processed", "valid_records_loaded", "invalid_records_rejected",
-               "data_quality_percentage", "total_revenue", "total_customers", "total_products",
-               "average_order_value", "total_items_sold")
-
-
 def _one_row(parts: dict[str, DataFrame], value_type: str) -> DataFrame:
     """One row with a column per named one-row, one-column frame (no join)."""
     tagged = None
@@ -188,10 +183,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def distinct_count(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).distinct().agg(F.count(F.lit(1)).alias("n"))
-
-
 def load_metrics(fact: DataFrame, customers: DataFrame, products: DataFrame,
                  rejected: DataFrame) -> DataFrame:
     """KPIs of stored tables: every stored row counts, repeats and null keys included."""

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.functions import money as M
 from tillroll.operators import ordering
 
-FACT_COLUMNS = ("transaction_id", "invoice_no", "customer_id", "stock_code", "quantity",
-                "unit_price", "total_amount", "transaction_date")
-
 
 def _load_time(run_ts: Column | None) -> Column:
     return (run_ts if run_ts is not None else F.current_timestamp()).cast("timestamp")

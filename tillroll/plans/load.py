@@ -198,9 +198,6 @@ def metrics_from_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
 
 # Restartable load: per-step progress markers in a durable folder.
 
-STEPS = ("stage", "quarantine", "dim_customers", "dim_products", "fact_transactions")
-
-
 class Progress:
     """Durable progress of one load: its load time and the finished steps."""
 

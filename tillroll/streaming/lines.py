@@ -27,6 +27,7 @@ from tillroll.plans.load import _ts_literal, load_time
 from tillroll.sinks.warehouse import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA, conform
 from tillroll.sources.quarantine import QUARANTINE_SCHEMA
 
+
 def line_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
     """Parquet files of invoice lines under ``source_dir`` as a stream, oldest first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
