@@ -24,7 +24,7 @@ _KEY = "_position_key"
 ROWS_PER_BUCKET = 4_000_000
 
 
-def bucket_count(df: DataFrame) -> int:
+def bucket_count(df: DataFrame, rows: int | None = None) -> int:
     """At least one bucket per shuffle partition, more when buckets would grow large.
 
     The row count is a cheap pass over a materialized input (Parquet counts
@@ -32,18 +32,19 @@ def bucket_count(df: DataFrame) -> int:
     however large the input is.
     """
     partitions = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return max(partitions, -(-df.count() // ROWS_PER_BUCKET))
+    rows = df.count() if rows is None else rows
+    return max(partitions, -(-rows // ROWS_PER_BUCKET))
 
 
 def add_positions(df: DataFrame, order_col: str, out_col: str = "row_index",
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, rows: int | None = None) -> DataFrame:
     """Add ``out_col``: the number of rows of ``df`` with a smaller ``order_col``.
 
     ``order_col`` must be unique and non-null. ``df`` is read a few times
     (row count, quantiles, bucket counts, numbering), so pass a materialized
     frame when its upstream work is expensive.
     """
-    n = buckets or bucket_count(df)
+    n = buckets or bucket_count(df, rows)
     probabilities = [i / n for i in range(1, n)]
     # A rank error below a quarter bucket keeps bucket sizes within 50% of even.
     cuts = df.approxQuantile(order_col, probabilities, 1.0 / (4 * n)) if n > 1 else []
@@ -71,8 +72,11 @@ def source_row_index(lines: DataFrame) -> DataFrame:
 
 
 def transaction_ids(valid: DataFrame, first: int = 0, order_col: str = "src_order",
-                    buckets: int | None = None) -> DataFrame:
-    """Valid lines with ``transaction_id`` TXN_<first + position>, gap-free."""
-    numbered = add_positions(valid, order_col, "_txn", buckets)
+                    buckets: int | None = None, rows: int | None = None) -> DataFrame:
+    """Valid lines with ``transaction_id`` TXN_<first + position>, gap-free.
+
+    ``rows``, when the caller already knows it, is the number of valid lines.
+    """
+    numbered = add_positions(valid, order_col, "_txn", buckets, rows)
     txn = F.concat(F.lit("TXN_"), (F.col("_txn") + F.lit(first)).cast("string"))
     return numbered.withColumn("transaction_id", txn).drop("_txn")

@@ -55,6 +55,6 @@ def fact_rows(numbered: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("transaction_date"))
 
 
-def fact_transactions(valid: DataFrame, first_id: int = 0) -> DataFrame:
+def fact_transactions(valid: DataFrame, first_id: int = 0, rows: int | None = None) -> DataFrame:
     """One fact row per valid line, numbered TXN_<first_id>... in input order."""
-    return fact_rows(ordering.transaction_ids(valid, first_id))
+    return fact_rows(ordering.transaction_ids(valid, first_id, rows=rows))

@@ -80,10 +80,12 @@ def run_etl(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
     staged = stage_lines(spark, lines, new_work_dir(spark, "stage"), rules)
     warehouse.write_quarantine(validation.quarantine_records(staged))
     valid = validation.valid_lines(staged)
-    # The staged table holds exactly the quarantined lines; counting there
-    # avoids parsing the CSV again.
-    written = {"quarantine": staged.where(~validation.is_valid()).count()}
-    if valid.limit(1).count() == 0:
+    # One pass over the staged table counts both outputs; the quarantine is
+    # not parsed again.
+    totals = staged.agg(F.count_if(validation.is_valid()).alias("valid"),
+                        F.count_if(~validation.is_valid()).alias("rejected")).collect()[0]
+    written = {"quarantine": totals["rejected"]}
+    if totals["valid"] == 0:
         written.update({name: 0 for name in TABLES})
     else:
         if truncate_first:
@@ -92,7 +94,7 @@ def run_etl(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
         customers, products = build_dimensions(valid, run_ts)
         warehouse.write("dim_customers", customers, "overwrite")
         warehouse.write("dim_products", products, "overwrite")
-        warehouse.write("fact_transactions", star.fact_transactions(valid), "overwrite")
+        warehouse.write("fact_transactions", star.fact_transactions(valid, rows=totals["valid"]), "overwrite")
         written.update(_counts(warehouse))
     order = ("dim_customers", "dim_products", "fact_transactions", "quarantine")
     return _rows(spark, [(n, int(written[n])) for n in order], "output_name string, rows_written bigint")
