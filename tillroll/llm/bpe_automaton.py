@@ -24,7 +24,7 @@ from tokenizers import pre_tokenizers
 from tillroll.llm.word_tokens import WordMemo
 from tillroll.llm.workers import integer_lists, list_buffers, map_arrow
 
-MOST_PATHS = 200_000
+MOST_PATHS = 50_000
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -43,9 +43,8 @@ class Automaton:
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]):
         """``labels`` names each token's bytes; ``merges`` lists (left, right, merged) by rank."""
-        self.labels = labels
         self._order(labels, merges)
-        self._add_gadgets(merges)
+        self._add_gadgets(labels, merges)
         self._spell(labels)
 
     def _order(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]) -> None:
@@ -71,9 +70,9 @@ class Automaton:
             stack.append((token, True))
             stack.extend((child, False) for child in extended.get(token, ()))  # the last is popped first
 
-    def _add_gadgets(self, merges: list[tuple[int, int, int]]) -> None:
+    def _add_gadgets(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]) -> None:
         """Keep, for each state, the banned intervals: disjoint and ascending."""
-        bans: dict[int, tuple[array, array]] = {token: (array("i"), array("i")) for token in self.labels}
+        bans: dict[int, tuple[array, array]] = {token: (array("i"), array("i")) for token in labels}
         newest: dict[int, int] = {}  # the latest merge so far that begins with a token
         for left, right, merged in merges:
             # the token itself and what later merges build from it, but not what earlier ones have built
@@ -133,27 +132,44 @@ class Automaton:
             at = came[at]
         return path[::-1]
 
-    def decode(self, ids: list[int]) -> str:
-        """The labels of the arcs in turn, read as UTF-8; broken sequences become U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
 
-
-class Codec:
-    """Whole texts to ids and back, for a byte-level BPE file of the ``tokenizers`` format."""
+class Vocabulary:
+    """What a byte-level BPE file of the ``tokenizers`` format says about its tokens."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        vocabulary, letters = stored["model"]["vocab"], byte_of_letter()
-        labels = {token: bytes(letters[c] for c in text) for text, token in vocabulary.items()}
-        pairs = [tuple(m.split(" ")) if isinstance(m, str) else m for m in stored["model"]["merges"]]
-        self.automaton = Automaton(labels, [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        self.ids, self.merges, self.letters = stored["model"]["vocab"], stored["model"]["merges"], byte_of_letter()
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        self.automaton.labels |= {token: text.encode() for text, token in self.special.items()}
-        self.letters, self.split = letters, pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.labels = {token: bytes(map(self.letters.__getitem__, text)) for text, token in self.ids.items()}
+        self.special_labels = {token: text.encode() for text, token in self.special.items()}
+
+
+@lru_cache(maxsize=2)
+def arc_labels(path: str) -> dict[int, bytes]:
+    """The bytes of each token, special ones included."""
+    vocabulary = Vocabulary(path)
+    return vocabulary.labels | vocabulary.special_labels
+
+
+def read_labels(ids: list[int], labels: dict[int, bytes]) -> str:
+    """The labels of a path's arcs in turn, read as UTF-8; broken sequences become U+FFFD."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Whole texts to ids (little-endian 32-bit integers), for a byte-level BPE file."""
+
+    def __init__(self, path: str):
+        vocabulary = Vocabulary(path)
+        ids = vocabulary.ids
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in vocabulary.merges]
+        self.automaton = Automaton(vocabulary.labels, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self.special, self.letters = vocabulary.special, vocabulary.letters
+        self.split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.marks = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
-        self.encode = WordMemo(lambda words: [array("i", self._ids(word)).tobytes() for word in words])
         self.path = lru_cache(maxsize=MOST_PATHS)(self._path)
+        self.encode = WordMemo(lambda words: [array("i", self._ids(word)).tobytes() for word in words])
 
     def _ids(self, text: str) -> list[int]:
         ids = []
@@ -170,8 +186,8 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    return Codec(path)
+def encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -182,7 +198,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     ``doc_id`` too.
     """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = codec(tokenizer_path).encode(batch.column("text").to_pylist())
+        ids = encoder(tokenizer_path).encode(batch.column("text").to_pylist())
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": integer_lists(ids)})
 
     return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
@@ -192,8 +208,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(tokens: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``text``, read back from ``ids``, to ``doc_id`` and ``ids``; special tokens are kept."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        read = codec(tokenizer_path).automaton.decode
-        texts = [read(ids.tolist()) for ids in list_buffers(batch.column("ids"))]
+        labels = arc_labels(tokenizer_path)
+        texts = [read_labels(ids.tolist(), labels) for ids in list_buffers(batch.column("ids"))]
         return pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
                                 "text": pa.array(texts, pa.string())})
 

@@ -10,7 +10,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-MOST_WORDS = 600_000
+MOST_WORDS = 500_000
 
 # White space before a space: there a space doesn't start a new word.
 _RUN = re.compile(r"\s ")
@@ -28,13 +28,15 @@ class WordMemo:
     A space after a character that isn't white space always starts a new word
     in the split patterns of the tokenizers used here, so words may be treated
     one by one. ``function`` gets a list of words, each with its leading
-    space, and returns a buffer for each. Frequent words are looked up; the
-    memory is emptied when it holds ``most`` words.
+    space, and returns a buffer for each. Frequent words are looked up. About
+    ``most`` words are remembered: when half of them are new, those not used
+    since the last such time are forgotten.
     """
 
     def __init__(self, function: Callable[[list[str]], list[bytes]], most: int = MOST_WORDS):
         self.function, self.most = function, most
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         first, rest = [], []
@@ -47,12 +49,12 @@ class WordMemo:
                 head, *words = text.split(" ")
             first.append(head)
             rest.append(words)
-        needed = set().union(*rest)
-        new = needed.difference(self.known)
-        if len(self.known) + len(new) > self.most:
-            self.known.clear()
-            new = needed
-        new = list(new)
+        if len(self.known) > self.most // 2:
+            self.known, self.older = {}, self.known
+        new = set().union(*rest).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new.difference(again))
         self.known.update(zip(new, self.function([" " + w for w in new])))
         find = self.known.__getitem__
         return [head + b"".join(map(find, words)) for head, words in zip(self.function(first), rest)]
