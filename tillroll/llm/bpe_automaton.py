@@ -106,31 +106,45 @@ class Automaton:
             self.ends[node] = token
 
     def encode(self, word: bytes) -> list[int]:
-        """The tokens of a word's only path. Every byte must have a token."""
-        size = len(word)
-        last, came = [-1] * (size + 1), [0] * (size + 1)
+        """The tokens of a word's only path. Every byte must have a token.
+
+        The longest arc is tried first. Any path to a position is the only one,
+        so a position from which the walk fails is never tried again.
+        """
+        size, at = len(word), 0
         step, ends, place, bans = self.step.get, self.ends, self.place, self.bans
+        path: list[int] = []
+        choices, dead = [], set()
         starts, stops = (), ()
-        for start in range(size):
-            if start:
-                starts, stops = bans[last[start]]
-            node, at = 0, start
-            for byte in word[start:]:
+        while at < size:
+            node, end, arcs = 0, at, []
+            for byte in word[at:]:
                 node = step(node << 8 | byte)
                 if node is None:
                     break
-                at += 1
-                token = ends[node]
-                if token >= 0 and last[at] < 0:
+                end += 1
+                if ends[node] >= 0:
+                    arcs.append((end, ends[node]))
+            choices.append((at, arcs))
+            while True:
+                at, arcs = choices[-1]
+                if arcs:
+                    end, token = arcs.pop()
+                    if end in dead:
+                        continue
                     here = place[token]
                     ban = bisect_right(starts, here) - 1
                     if ban < 0 or here >= stops[ban]:
-                        last[at], came[at] = token, start
-        path, at = [], size
-        while at:
-            path.append(last[at])
-            at = came[at]
-        return path[::-1]
+                        path.append(token)
+                        at = end
+                        starts, stops = bans[token]
+                        break
+                else:
+                    dead.add(at)
+                    choices.pop()
+                    path.pop()
+                    starts, stops = bans[path[-1]] if path else ((), ())
+        return path
 
 
 class Vocabulary:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,38 +13,45 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.workers import importable, map_arrow
 
-LONGEST_GRAM = 3
 PROFILE_GRAMS = 300
 UNKNOWN = "und"
 
 # Profiles settle early; this many documents of each language are enough to learn one.
 TRAINING_DOCS = 2000
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Up to three code points of 21 bits make one n-gram; EDGE stands for a word's ends.
+BITS, EDGE = 21, ord("_")
 
 
-@lru_cache(maxsize=200_000)
-def _grams(word: str) -> list[str]:
-    padded = f"_{word}_"
-    return [padded[i:i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(padded) - n + 1)]
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter(map(str.isalpha, map(chr, range(0x110000))), dtype=bool, count=0x110000)
 
 
-def count_grams(text: str | None) -> Counter:
-    """How often each n-gram of letters occurs in a whole text; ``_`` marks a word's ends."""
-    counts: Counter = Counter()
-    for word, times in Counter(_WORD.findall((text or "").lower())).items():
-        for gram in _grams(word):
-            counts[gram] += times
-    del counts["_"]
-    return counts
+def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one to three letters in a whole text, ascending, and how often each occurs.
+
+    A word's ends count as letters, but no n-gram reaches over them.
+    """
+    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
+    letter = np.r_[False, _letters()[points], False]
+    points = np.where(letter, np.r_[0, points, 0], EDGE)
+    kept = letter | np.r_[True, letter[:-1]]  # one edge between two words
+    points, letter = points[kept], letter[kept]
+    if not letter.any():
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    pairs = points[:-1] << BITS | points[1:]
+    triples = (pairs[:-1] << BITS | points[2:])[letter[1:-1]]
+    return np.unique(np.concatenate([points[letter], pairs[letter[:-1] | letter[1:]], triples]), return_counts=True)
 
 
-def ranked(counts: Counter, most: int = PROFILE_GRAMS) -> list[str]:
-    """The most frequent n-grams, ties in alphabetical order."""
-    return sorted(counts, key=lambda gram: (-counts[gram], gram))[:most]
+def ranked(grams: np.ndarray, times: np.ndarray, most: int = PROFILE_GRAMS) -> np.ndarray:
+    """The most frequent n-grams; equally frequent ones in ascending order."""
+    return grams[np.argsort(-times, kind="stable")[:most]]
 
 
-def learn_profiles(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[str, list[str]]:
+def learn_profiles(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[str, list[int]]:
     """The ranked n-grams of each language in ``lang``, from ``text``.
 
     About ``most_docs`` documents of each language are read, chosen by the
@@ -65,45 +71,53 @@ def learn_profiles(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
             for lang, texts in docs.groupby("lang")["text"]:
-                total: Counter = Counter()
-                for text in texts:
-                    total.update(count_grams(text))
-                yield pd.DataFrame({"lang": lang, "gram": list(total), "times": list(total.values())})
+                grams, times = zip(*map(count_grams, texts))
+                counted = pd.DataFrame({"gram": np.concatenate(grams), "times": np.concatenate(times)})
+                yield counted.groupby("gram", as_index=False).sum().assign(lang=lang)[["lang", "gram", "times"]]
 
-    counts = (chosen.select("lang", "text").mapInPandas(count, "lang string, gram string, times long")
+    counts = (chosen.select("lang", "text").mapInPandas(count, "lang string, gram long, times long")
               .groupBy("lang", "gram").agg(F.sum("times").alias("times")))
     by_times = Window.partitionBy("lang").orderBy(F.desc("times"), "gram")
     top = counts.withColumn("place", F.row_number().over(by_times)).where(F.col("place") <= PROFILE_GRAMS)
-    profiles: dict[str, list[str]] = {}
+    profiles: dict[str, list[int]] = {}
     for lang, gram, _ in sorted(top.select("lang", "gram", "place").collect(), key=lambda r: (r[0], r[2])):
         profiles.setdefault(lang, []).append(gram)
     return profiles
 
 
-def identify(text: str | None, places: dict[str, dict[str, int]]) -> tuple[str, float]:
-    """The language whose profile is least out of place, and how well it fits from 0 to 1."""
-    grams = ranked(count_grams(text))
-    if not grams or not places:
-        return UNKNOWN, 0.0
-    far = {}
-    for lang, place in places.items():
-        find = place.get
-        far[lang] = sum(abs(find(gram, PROFILE_GRAMS + i) - i) for i, gram in enumerate(grams))
-    best = min(far, key=lambda lang: (far[lang], lang))
-    return best, 1 - far[best] / (PROFILE_GRAMS * len(grams))
+class Profiles:
+    """Learned profiles, ready for comparison."""
+
+    def __init__(self, profiles: dict[str, list[int]]):
+        self.langs = sorted(profiles)
+        self.order = [np.argsort(profiles[lang], kind="stable") for lang in self.langs]
+        self.grams = [np.array(profiles[lang], dtype=np.int64)[order] for lang, order in zip(self.langs, self.order)]
+
+    def identify(self, text: str | None) -> tuple[str, float]:
+        """The language whose profile is least out of place, and how well it fits from 0 to 1."""
+        grams = ranked(*count_grams(text))
+        if not len(grams) or not self.langs:
+            return UNKNOWN, 0.0
+        far = []
+        for known, order in zip(self.grams, self.order):
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            moved = np.abs(order[at] - np.arange(len(grams)))
+            far.append(int(np.where(known[at] == grams, moved, PROFILE_GRAMS).sum()))
+        best = int(np.argmin(far))
+        return self.langs[best], 1 - far[best] / (PROFILE_GRAMS * len(grams))
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, list[str]]) -> DataFrame:
+def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every whole text.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if no language was learned. Ties go to the first language in
     alphabetical order. Other columns aren't read; repeated rows stay.
     """
-    places = {lang: {gram: i for i, gram in enumerate(grams)} for lang, grams in profiles.items()}
+    known = Profiles(profiles)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [identify(text, places) for text in batch.column("text").to_pylist()]
+        found = [known.identify(text) for text in batch.column("text").to_pylist()]
         return pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array([x[0] for x in found], pa.string()),
                                 "score": pa.array([x[1] for x in found], pa.float64())})
 
@@ -111,17 +125,17 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[str]]) -> DataF
                      "doc_id long, lang_pred string, score double")
 
 
-def with_languages(docs: DataFrame, profiles: dict[str, list[str]]) -> DataFrame:
+def with_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """The documents with a letter in ``text``, with the identified language as ``lang``.
 
     All columns stay in their order, and repeated rows stay too.
     """
     importable(docs.sparkSession)
-    places = {lang: {gram: i for i, gram in enumerate(grams)} for lang, grams in profiles.items()}
+    known = Profiles(profiles)
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: identify(text, places)[0])
+        return texts.map(lambda text: known.identify(text)[0])
 
     found = docs.withColumn("lang", language(F.col("text").cast("string")))
     return found.where(F.col("lang") != UNKNOWN)
