@@ -30,3 +30,21 @@ def finite_or_null(x: Column) -> Column:
     """A double with NaN and the infinities replaced by null."""
     d = x.cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
+def _rounded_ratio(part: Column, whole: Column) -> Column:
+    """part / whole as the nearest whole number, halves away from zero; null if ``whole`` is 0. Exact on longs."""
+    nearest = F.call_function("div", F.abs(part) * 2 + whole, F.nullif(whole * 2, F.lit(0)))
+    return F.signum(part.cast("double")).cast("long") * nearest
+
+
+def percent(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole`` rows in percent, rounded once to two decimals; 0 without rows."""
+    hundredths = _rounded_ratio(part.cast("long") * 10_000, whole.cast("long"))
+    return F.coalesce(hundredths.cast("double") / 100, F.lit(0.0))
+
+
+def mean_money(total: Column, rows: Column) -> Column:
+    """A money column's exact sum over ``rows`` rows as their mean, rounded once to cents; 0 without rows."""
+    cents = _rounded_ratio((total * 100).cast("long"), rows.cast("long"))
+    return F.coalesce(cents.cast("double") / 100, F.lit(0.0))

@@ -133,12 +133,6 @@ def table_counts(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
             .unionByName(count(products, "dim_products")))
 
 
-def quality_pct(valid: Column, rejected: Column) -> Column:
-    """Valid share of all lines in percent, two decimals, 0 with no lines."""
-    total = valid + rejected
-    return F.coalesce(F.round(F.try_divide(valid.cast("double"), total) * 100, 2), F.lit(0.0)).cast("double")
-
-
 def _one_row(parts: dict[str, DataFrame], value_type: str) -> DataFrame:
     """One row with a column per named one-row, one-column frame (no join)."""
     tagged = None
@@ -149,34 +143,32 @@ def _one_row(parts: dict[str, DataFrame], value_type: str) -> DataFrame:
 
 
 def kpis(fact: DataFrame, customer_count: DataFrame, product_count: DataFrame,
-         rejected_count: DataFrame) -> DataFrame:
-    """The nine headline KPIs from one pass over the fact and three one-row counts.
+         rejected_count: DataFrame | None) -> DataFrame:
+    """The nine headline KPIs from one pass over the fact and one-row counts.
 
-    ``customer_count``, ``product_count`` and ``rejected_count`` are one-row
-    frames with a single column ``n``; all parts are stacked and folded into
-    one row by a single aggregate.
+    The counts are frames with a single column ``n``. Without
+    ``rejected_count`` no line was rejected.
     """
-    facts = fact.agg(
-        F.count(F.lit(1)).cast("decimal(38,6)").alias("valid"),
-        F.sum("total_amount").cast("decimal(38,6)").alias("revenue"),
-        F.avg("total_amount").cast("decimal(38,6)").alias("mean"),
-        F.sum(F.col("quantity").cast("long")).cast("decimal(38,6)").alias("items"))
-    row = _one_row({
-        "valid": facts.select("valid"), "revenue": facts.select("revenue"), "mean": facts.select("mean"),
-        "items": facts.select("items"), "customers": customer_count, "products": product_count,
-        "rejected": rejected_count}, "decimal(38,6)")
-    valid, rejected = F.col("valid").cast("long"), F.col("rejected").cast("long")
+    parts = fact.agg(F.count(F.lit(1)).alias("valid"), F.sum("total_amount").alias("revenue"),
+                     F.sum(F.col("quantity").cast("long")).alias("items"))
+    counts = {"customers": customer_count, "products": product_count, "rejected": rejected_count}
+    for name, count in counts.items():
+        if count is not None:
+            parts = parts.unionByName(count.select(F.col("n").cast("long").alias(name)), allowMissingColumns=True)
+    if rejected_count is None:
+        parts = parts.withColumn("rejected", F.lit(0).cast("long"))
+    row = parts.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in parts.columns])
+    processed = F.col("valid") + F.col("rejected")
     return row.select(
-        (valid + rejected).alias("total_records_processed"),
-        valid.alias("valid_records_loaded"),
-        rejected.alias("invalid_records_rejected"),
-        quality_pct(valid, rejected).alias("data_quality_percentage"),
-        F.coalesce(F.round(F.col("revenue"), 2).cast("double"), F.lit(0.0)).alias("total_revenue"),
-        F.col("customers").cast("long").alias("total_customers"),
-        F.col("products").cast("long").alias("total_products"),
-        F.coalesce(F.round(F.col("mean").cast("decimal(14,6)"), 2).cast("double"), F.lit(0.0))
-         .alias("average_order_value"),
-        F.coalesce(F.col("items"), F.lit(0)).cast("long").alias("total_items_sold"))
+        processed.alias("total_records_processed"),
+        F.col("valid").alias("valid_records_loaded"),
+        F.col("rejected").alias("invalid_records_rejected"),
+        M.percent(F.col("valid"), processed).alias("data_quality_percentage"),
+        F.col("revenue").cast("double").alias("total_revenue"),
+        F.col("customers").alias("total_customers"),
+        F.col("products").alias("total_products"),
+        M.mean_money(F.col("revenue"), F.col("valid")).alias("average_order_value"),
+        F.col("items").alias("total_items_sold"))
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -184,9 +176,12 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def load_metrics(fact: DataFrame, customers: DataFrame, products: DataFrame,
-                 rejected: DataFrame) -> DataFrame:
-    """KPIs of stored tables: every stored row counts, repeats and null keys included."""
-    return kpis(fact, row_count(customers), row_count(products), row_count(rejected))
+                 rejected: DataFrame | None) -> DataFrame:
+    """KPIs of stored tables: every stored row counts, repeats and null keys included.
+
+    ``rejected`` is None where no quarantine was ever written.
+    """
+    return kpis(fact, row_count(customers), row_count(products), None if rejected is None else row_count(rejected))
 
 
 def format_kpis(metrics: DataFrame) -> DataFrame:

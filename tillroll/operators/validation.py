@@ -196,7 +196,6 @@ def parse_invoice_date(raw: DataFrame) -> DataFrame:
 
 def check_required(raw: DataFrame) -> DataFrame:
     raw = prepare_raw(raw)
-    flags = [F.when(C.missing_to_null(F.col(f)).isNull(), F.lit(f)) for f in NOT_NULL_FIELDS]
     none = F.array().cast("array<string>")
     listed = [F.when(C.missing_to_null(F.col(f)).isNull(), F.array(F.lit(f))).otherwise(none)
               for f in NOT_NULL_FIELDS]
@@ -277,6 +276,5 @@ def validation_counts(validated: DataFrame) -> DataFrame:
 def quality_percentage(validated: DataFrame) -> DataFrame:
     counts = validated.agg(F.count_if(is_valid()).alias("valid_lines"),
                            F.count_if(~is_valid()).alias("rejected_lines"))
-    total = F.col("valid_lines") + F.col("rejected_lines")
-    pct = F.coalesce(F.round(F.try_divide(F.col("valid_lines").cast("double"), total) * 100, 2), F.lit(0.0))
-    return counts.select("valid_lines", "rejected_lines", pct.cast("double").alias("data_quality_percentage"))
+    quality = M.percent(F.col("valid_lines"), F.col("valid_lines") + F.col("rejected_lines"))
+    return counts.select("valid_lines", "rejected_lines", quality.alias("data_quality_percentage"))

@@ -60,12 +60,11 @@ UNION ALL SELECT 'dim_customers', CAST(count(*) AS BIGINT) FROM warehouse_custom
 UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM warehouse_products"""
 
 NULL_AUDIT_SQL = """
-SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS total_rows,
-       CAST(sum(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nulls FROM warehouse_customers
-UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT),
-       CAST(sum(CASE WHEN stock_code IS NULL THEN 1 ELSE 0 END) AS BIGINT) FROM warehouse_products
-UNION ALL SELECT 'fact_transactions', CAST(count(*) AS BIGINT),
-       CAST(sum(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) FROM warehouse_transactions"""
+SELECT table_name, count(*) AS total_rows, count(*) - count(key) AS nulls
+FROM (SELECT 'fact_transactions' AS table_name, transaction_id AS key FROM warehouse_transactions
+      UNION ALL SELECT 'dim_customers', customer_id FROM warehouse_customers
+      UNION ALL SELECT 'dim_products', stock_code FROM warehouse_products) AS keys
+GROUP BY table_name"""
 
 _COLUMNS = {
     "warehouse_transactions": ("transaction_id", "invoice_no", "customer_id", "stock_code", "quantity",

@@ -192,10 +192,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
 def metrics_from_raw(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Run a full load, then report the nine KPIs of that load's outputs."""
     run_etl(spark, lines, warehouse).collect()
-    fact = warehouse.read("fact_transactions")
+    fact, rejected = warehouse.read("fact_transactions"), warehouse.read_quarantine()
     return reports.kpis(fact, reports.row_count(warehouse.read("dim_customers")),
                         reports.row_count(warehouse.read("dim_products")),
-                        reports.row_count(warehouse.read_quarantine()))
+                        None if rejected is None else reports.row_count(rejected))
 
 
 # Restartable load: per-step progress markers in a durable folder.

@@ -14,72 +14,53 @@ from pyspark.sql import functions as F
 from tillroll.operators.reports import folded
 from tillroll.sinks.json_export import json_records
 
-# Revenue per month with the previous month's revenue and the growth; a
-# derived table computes the months, the outer query the window.
+# Each month's revenue next to the one listed before it.
 MONTHLY_REVENUE_GROWTH_SQL = """
-SELECT month,
-       monthly_revenue,
-       prev_month_revenue,
-       ROUND(CAST(monthly_revenue - prev_month_revenue AS DOUBLE)
-             / CAST(NULLIF(prev_month_revenue, 0) AS DOUBLE) * 100, 6) AS growth_pct
-FROM (
-    SELECT month,
-           monthly_revenue,
-           LAG(monthly_revenue) OVER (ORDER BY month) AS prev_month_revenue
-    FROM (
-        SELECT DATE_FORMAT(transaction_date, 'yyyy-MM') AS month,
-               CAST(SUM(total_amount) AS DECIMAL(20, 2)) AS monthly_revenue
-        FROM fact_transactions
-        GROUP BY 1
-    ) months
-) t
-ORDER BY month
+WITH months AS (
+    SELECT date_format(transaction_date, 'yyyy-MM') AS month, sum(total_amount) AS revenue
+    FROM fact_transactions GROUP BY month
+), neighbours AS (
+    SELECT month, cast(revenue AS decimal(20, 2)) AS monthly_revenue,
+           cast(any_value(revenue) OVER before AS decimal(20, 2)) AS prev_month_revenue
+    FROM months WINDOW before AS (ORDER BY month ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING)
+)
+SELECT *, round(100 * try_divide(double(monthly_revenue - prev_month_revenue), double(prev_month_revenue)), 6)
+              AS growth_pct
+FROM neighbours ORDER BY month
 """
 
-# Ten highest-spending customers through a common table expression that
-# groups by ordinal.
+# Lines are summed per account before they meet the dimension, so an account
+# with very many lines joins as one row.
 TOP_CUSTOMERS_SQL = """
-WITH customer_spend AS (
-    SELECT c.customer_id,
-           c.country,
-           CAST(SUM(f.total_amount) AS DECIMAL(20, 2)) AS total_spent,
-           COUNT(f.transaction_id) AS total_orders
-    FROM dim_customers c
-    JOIN fact_transactions f ON c.customer_id = f.customer_id
-    GROUP BY 1, 2
+WITH accounts AS (
+    SELECT customer_id, sum(total_amount) AS spent, count(transaction_id) AS lines
+    FROM fact_transactions GROUP BY 1
 )
-SELECT * FROM customer_spend
-ORDER BY total_spent DESC, customer_id ASC, country ASC NULLS LAST
-LIMIT 10
+SELECT customer_id, country, cast(sum(spent) AS decimal(20, 2)) AS total_spent, sum(lines) AS total_orders
+FROM accounts JOIN dim_customers USING (customer_id)
+GROUP BY customer_id, country
+ORDER BY total_spent DESC, customer_id, country NULLS LAST LIMIT 10
 """
 
-# Ten highest-revenue descriptions, grouped by an alias of the folded text.
+# Descriptions are folded once per product, on the dimension's side of the join.
 TOP_PRODUCTS_SQL = """
-SELECT description, revenue
-FROM (
-    SELECT fold_text(p.description) AS description_group,
-           MIN(p.description) AS description,
-           CAST(SUM(f.total_amount) AS DECIMAL(20, 2)) AS revenue
-    FROM dim_products p
-    JOIN fact_transactions f ON p.stock_code = f.stock_code
-    GROUP BY description_group
-) grouped
-ORDER BY revenue DESC, description ASC NULLS LAST
-LIMIT 10
+SELECT min(description) AS description, cast(sum(sold) AS decimal(20, 2)) AS revenue
+FROM (SELECT stock_code, description, fold_text(description) AS same_text FROM dim_products) AS products
+JOIN (SELECT stock_code, sum(total_amount) AS sold FROM fact_transactions GROUP BY stock_code) AS codes
+USING (stock_code)
+GROUP BY same_text
+ORDER BY revenue DESC, description NULLS LAST LIMIT 10
 """
 
-# Row and null-key counts of the three tables, stacked.
+# The three key columns, stacked and then counted together.
 NULL_AUDIT_SQL = """
-SELECT 'dim_customers' AS table_name, COUNT(*) AS total_rows,
-       CAST(SUM(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nulls
-FROM dim_customers
-UNION ALL
-SELECT 'dim_products', COUNT(*), CAST(SUM(CASE WHEN stock_code IS NULL THEN 1 ELSE 0 END) AS BIGINT)
-FROM dim_products
-UNION ALL
-SELECT 'fact_transactions', COUNT(*),
-       CAST(SUM(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END) AS BIGINT)
-FROM fact_transactions
+SELECT table_name, count(*) AS total_rows, count_if(key IS NULL) AS nulls
+FROM (
+    SELECT 'fact_transactions' AS table_name, transaction_id AS key FROM fact_transactions
+    UNION ALL SELECT 'dim_customers', customer_id FROM dim_customers
+    UNION ALL SELECT 'dim_products', stock_code FROM dim_products
+) AS keys
+GROUP BY table_name
 """
 
 REPORTS = {

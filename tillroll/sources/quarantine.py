@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 QUARANTINE_SCHEMA = "row bigint, error string, data string"
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Text comes back as it was: outer blanks stay, an empty text isn't null, and
+# only a bare newline ends a record, so a quoted CRLF isn't shortened.
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "\\N",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
