@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import dimensions, ordering, quality, reports, star, validation
+from tillroll.operators import deliveries, dimensions, ordering, quality, reports, star, validation
 from tillroll.plans import load
 from tillroll.plans import sql_reports as sql_text_reports
 from tillroll.session import materialize, new_work_dir
@@ -333,3 +333,11 @@ def write_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sql_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sql_text_reports.sql_reports(spark, T.stored_warehouse(spark, tables_dir))
+
+
+def late_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.late_lines_report(_lines(spark, tables_dir))
+
+
+def net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.net_revenue(_lines(spark, tables_dir))
