@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
 from tillroll.operators import reports
-from tillroll.sources import csv_files, quarantine
+from tillroll.sources import csv_files, landing, quarantine
 
 
 def test_percent_rounds_half_away_from_zero(spark):
@@ -41,3 +42,14 @@ def test_long_fields_and_lone_carriage_returns_stay_whole():
     _, records = csv_files.parse_csv_text(f'InvoiceNo,Description,Country\r\n1,{long},a\rb\n2,"c\r\nd\re",f\n')
     found = [[v for v in record if v is not None] for record in records]
     assert found == [["1", long, "a\rb"], ["2", "c\r\nd\re", "f"]]
+
+
+def test_folder_with_two_csv_files_is_reported(spark, scratch_dir):
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+    for name in ("one/a.csv", "two/a.csv", "two/b.csv"):
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"), exist_ok=True)
+        with open(f"{scratch_dir}/{name}", "w") as file:
+            file.write(header + "1,A,x,1,2022-01-01 00:00:00,1.0,7,FR\n")
+    read = landing.read_raw(spark, scratch_dir)
+    assert {r.drop_name: r.problem for r in read.folders.collect()} == {"one": None, "two": "several files of type csv"}
+    assert [r.drop_name for r in read.lines.collect()] == ["one"]

@@ -16,19 +16,19 @@ QUARANTINE_SCHEMA = "row bigint, error string, data string"
 
 # Text comes back as it was: outer blanks stay, an empty text isn't null, and
 # only a bare newline ends a record, so a quoted CRLF isn't shortened.
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "\\N",
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "\\N",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Replace the quarantine at ``path``; the header is written even with no rows."""
     (rejects.select(F.col("row").cast("long"), "error", "data")
-     .write.mode("overwrite").options(**_CSV_OPTIONS).csv(path))
+     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows of the quarantine at ``path`` with a fixed schema, or None if missing."""
-    reader = spark.read.schema(QUARANTINE_SCHEMA).options(**_CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.schema(QUARANTINE_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true")
     try:
         df = reader.csv(path)
         df.limit(0).collect()
