@@ -21,11 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from tillroll.llm.word_tokens import WordMemo
+from tillroll.llm.word_tokens import MOST_PARTS, WordMemo, plain_word
 from tillroll.llm.workers import integer_lists, list_buffers, map_arrow
 
-MOST_PATHS = 50_000
-
 
 def byte_of_letter() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for.
@@ -182,21 +180,25 @@ class Encoder:
         self.special, self.letters = vocabulary.special, vocabulary.letters
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.marks = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
-        self.path = lru_cache(maxsize=MOST_PATHS)(self._path)
-        self.encode = WordMemo(lambda words: [array("i", self._ids(word)).tobytes() for word in words])
-
-    def _ids(self, text: str) -> list[int]:
-        ids = []
+        self.path = lru_cache(maxsize=MOST_PARTS)(self._path)
+        self.encode = WordMemo(self._ids)
+
+    def _ids(self, text: str) -> bytes:
+        if plain := plain_word(text):
+            letters, marks = plain.groups()
+            known = self.path(letters.encode())
+            return known + self.path(marks.encode()) if marks else known
+        ids = b""
         for part in self.marks.split(text) if self.marks else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids += array("i", [self.special[part]]).tobytes()
             elif part:
-                for word, _ in self.split(part):
-                    ids += self.path(word)
+                words = self.split(part)
+                ids += b"".join(self.path(bytes(map(self.letters.__getitem__, word))) for word, _ in words)
         return ids
 
-    def _path(self, word: str) -> list[int]:
-        return self.automaton.encode(bytes(map(self.letters.__getitem__, word)))
+    def _path(self, word: bytes) -> bytes:
+        return array("i", self.automaton.encode(word)).tobytes()
 
 
 @lru_cache(maxsize=2)

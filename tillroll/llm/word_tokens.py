@@ -12,52 +12,58 @@ from tokenizers import Tokenizer
 
 MOST_WORDS = 500_000
 
+MOST_PARTS = 200_000
+
 # White space before a space: there a space doesn't start a new word.
-_RUN = re.compile(r"\s ")
+_RUN = re.compile(r" (?<=\s )")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A word that every split pattern used here cuts alike: after its last letter.
+plain_word = re.compile(rf"( ?[{LETTERS}]+)([!-/:-@\[-`{{-~]*)").fullmatch
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file; the folder defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordMemo:
+class WordMemo(dict):
     """Remembers what a function makes of each word, for whole texts cut at spaces.
 
     A space after a character that isn't white space always starts a new word
     in the split patterns of the tokenizers used here, so words may be treated
-    one by one. ``function`` gets a list of words, each with its leading
-    space, and returns a buffer for each. Frequent words are looked up. About
-    ``most`` words are remembered: when half of them are new, those not used
-    since the last such time are forgotten.
+    one by one. ``function`` gets a word with its leading space and returns a
+    buffer. Frequent words are looked up. About ``most`` words are remembered:
+    when half of them are new, those not used since the last such time are
+    forgotten.
     """
 
-    def __init__(self, function: Callable[[list[str]], list[bytes]], most: int = MOST_WORDS):
+    def __init__(self, function: Callable[[str], bytes], most: int = MOST_WORDS):
+        super().__init__()
         self.function, self.most = function, most
-        self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = self.function(" " + word)
+        self[word] = found
+        return found
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        first, rest = [], []
-        for text in texts:
-            text = text or ""
-            if _RUN.search(text):
-                head, *words = _WORD_START.split(text)
-                words = [w[1:] for w in words]
-            else:
-                head, *words = text.split(" ")
-            first.append(head)
-            rest.append(words)
-        if len(self.known) > self.most // 2:
-            self.known, self.older = {}, self.known
-        new = set().union(*rest).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update(zip(again, map(self.older.__getitem__, again)))
-        new = list(new.difference(again))
-        self.known.update(zip(new, self.function([" " + w for w in new])))
-        find = self.known.__getitem__
-        return [head + b"".join(map(find, words)) for head, words in zip(self.function(first), rest)]
+        return [self._read(text) if text else b"" for text in texts]
+
+    def _read(self, text: str) -> bytes:
+        if len(self) > self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        if _RUN.search(text):
+            head, *words = _WORD_START.split(text)
+            words = [w[1:] for w in words]
+        else:
+            head, *words = text.split(" ")
+        return self.function(head) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=4)
@@ -68,7 +74,24 @@ def word_tokenizer(path: str) -> WordMemo:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def prepared(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    # Letters and marks are prepared one by one, so a table of them serves for whole plain words.
+    single = {c: prepared(chr(c)) for c in range(0x100) if plain_word("a" + chr(c)) or re.match(f"[{LETTERS}]", chr(c))}
+    single[ord(" ")] = prepared(" a")[:-1]
+    tokenize = tokenizer.model.tokenize
+
+    @lru_cache(maxsize=MOST_PARTS)
+    def part_ids(part: str) -> bytes:
+        return array("I", [token.id for token in tokenize(part)]).tobytes()
+
+    def ids(word: str) -> bytes:
+        if plain := plain_word(word):
+            letters, marks = plain.groups()
+            known = part_ids(letters.translate(single))
+            return known + part_ids(marks.translate(single)) if marks else known
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     return WordMemo(ids)
