@@ -27,9 +27,7 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def deduplicated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return simhash.without_near_duplicates(docs)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, fingerprint stri
 PROSE = "the quick brown fox jumps over the lazy dog and runs on through the old wood until night falls again"
 TEXTS = [None, "", " ", "  two  spaces \n\n and\tlines ", PROSE, PROSE, PROSE.upper(), "a" * 3000, "é漢字 👩‍👩‍👧 ß",
          "x<|endoftext|> y <|endoftext|>", "it's 12,345 don't", f"{PROSE} " * 300, "\x1c odd \x1c blanks",
-         'password = "hunter22x" and token: abc, secret=token: abcdefgh', "AKIA" + "A1B2" * 5, "0123456789abcdef" * 2]
+         'password = "hunter22x" and token: abc, secret=token: abcdefgh', "AKIA" + "A1B2" * 5, "0123456789abcdef" * 2,
+         "Élan ÀÖ' Straße, naïve_ `ok` ÿes... ªº µm e\u0301! d'll we're' ÷×, x's. ΣΑΣ, A\u0300"]
 
 
 @pytest.fixture(scope="module")
@@ -156,3 +157,11 @@ def test_stages_keep_columns_and_clean_documents(spark, docs):
         assert kept.where("doc_id = 4").count() >= 1, name
     ids = [r.doc_id for r in corpus_pipeline.STAGES[1][1](spark, docs, "").collect()]
     assert ids.count(4) == 1 and 5 not in ids and 6 not in ids
+    assert ids.count(None) == 1
+
+
+def test_texts_that_share_an_id_are_deduplicated_apart(spark):
+    rows = [(1, PROSE), (1, "something else"), (1, PROSE), (2, PROSE), (None, "of its own"), (None, "of its own"), (3, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {tuple(r) for r in kept.collect()} == {(1, PROSE), (1, "something else"), (None, "of its own"), (3, None)}
+    assert kept.count() == 4

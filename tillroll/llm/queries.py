@@ -40,7 +40,8 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,10 +121,10 @@ def remove_live_secrets(docs: DataFrame, owner: str = "source", repository: str
     spans = find_secrets(docs, owner, repository).select(*KEYS, F.filter("spans", lambda s: s["live"]).alias("live"))
     found = materialize(spans.where("size(live) > 0").distinct().toDF("found_id", "found_hash", "found_live"))
     text = docs["text"]
-    values = F.transform("found_live", lambda s: F.substring(text, s["value_start"] + 1, s["stop"] - s["value_start"]))
+    values = F.transform(found["found_live"], lambda s: F.substring(text, s["value_start"] + 1, s["stop"] - s["value_start"]))
     masked = F.aggregate(values, text, lambda left, value: F.replace(left, value, F.lit(MASK)))
-    same = (docs["doc_id"].eqNullSafe(F.col("found_id"))
-            & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("found_hash")))
+    same = (docs["doc_id"].eqNullSafe(found["found_id"])
+            & (F.xxhash64(F.coalesce(text, F.lit(""))) == found["found_hash"]))
     return docs.join(found, same, "left").select(
-        *[F.when(F.col("found_live").isNull(), text).otherwise(masked).alias("text") if name == "text" else docs[name]
+        *[F.when(found["found_live"].isNull(), text).otherwise(masked).alias("text") if name == "text" else docs[name]
           for name in docs.columns])

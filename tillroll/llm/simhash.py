@@ -45,13 +45,14 @@ def fingerprint(text: str | None, words_each: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words_each: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a long) of every document."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a long) of every document."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         bits = [fingerprint(text, words_each) for text in batch.column("text").to_pylist()]
-        return pa.record_batch({"doc_id": batch.column("doc_id"), "bits": pa.array(bits, pa.int64())})
+        return pa.record_batch({"doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+                                "bits": pa.array(bits, pa.int64())})
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run,
-                     "doc_id long, bits long")
+    return map_arrow(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                                 F.col("text").cast("string")), run, "doc_id long, text_hash long, bits long")
 
 
 def _half_balls(bits: str) -> F.Column:
@@ -69,9 +70,10 @@ def _half_balls(bits: str) -> F.Column:
 def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by up to ``most_bits`` differing bits.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
+    Returns ``doc_id``, ``text_hash``, ``fingerprint`` (16 hexadecimal digits),
     ``component_id``, the smallest ``doc_id`` that a document reaches over any
-    number of links, itself included. Documents without a word share the
+    number of links, itself included, and ``component``, a fingerprint that
+    names the group even where different texts share a ``doc_id``. Documents without a word share the
     fingerprint zero, and so one group. Repeated rows come back as often as
     they went in; a null ``doc_id`` keeps its row and never names a group that
     has another member. An empty table gives no rows.
@@ -95,6 +97,19 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, most_bits:
     named = folded.join(groups, folded.bits == groups.node, "left")
     firsts = named.where("node IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("least_id"))
     names = materialize(named.join(firsts, "component", "left")
-                        .select("bits", F.coalesce("least_id", "first_id").alias("component_id")))
-    return rows.join(names, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-                                           "component_id")
+                        .select("bits", F.coalesce("least_id", "first_id").alias("component_id"),
+                                F.coalesce("component", "bits").alias("component")))
+    return rows.join(names, "bits").select(
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "component")
+
+
+def without_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """Keep one row of each group: that with the smallest ``doc_id``, or one without an id if none has one.
+
+    All columns stay. Different texts with one ``doc_id`` are judged apart.
+    """
+    groups = near_duplicates(docs, words_each, most_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    kept = materialize(groups.groupBy("component").agg(first).select("first.doc_id", "first.text_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
