@@ -72,8 +72,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
              .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
-    return rows.join(parts, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
-                                           F.col("n_tokens").cast("long"), "ids")
+    # one row for each task that wrote, so it always fits a broadcast and the ids stay where they are
+    return rows.join(F.broadcast(parts), "part").select(
+        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), F.col("n_tokens").cast("long"), "ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:
