@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import (bpe_automaton, extendible_shards, language_profiles, packing, secret_scan, simhash,
                           token_files)
-from tillroll.llm.word_tokens import tokenizer_file
+from tillroll.llm.word_tokens import tokenizer_file, word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, fingerprint string, node long"
 
@@ -53,6 +53,16 @@ def test_bpe_automaton_equals_the_library_and_reads_back(docs, none):
     assert bpe_automaton.encode(none, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_remembered_words_give_the_ids_of_whole_texts(name):
+    encode, read = tokenizer(name), word_tokenizer(tokenizer_file(name))
+    pieces = ["a", "B", "'S", "'", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "Σ", "İ", "é", "e\u0301", "½", "7", ".", "<|endoftext|>",
+              "<|ENDOFTEXT|>", "Word", "word"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(pieces, random.integers(1, 12))) for _ in range(2000)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in read(texts)] == [encode(text) for text in texts]
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, 1))] if words else []

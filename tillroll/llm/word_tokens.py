@@ -19,8 +19,10 @@ _RUN = re.compile(r" (?<=\s )")
 _WORD_START = re.compile(r"(?<=\S)(?= )")
 
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Without such characters, Python's white space and lower case are those of the tokenizers.
+_UNUSUAL = re.compile(rf"[^\t-\r -~{LETTERS}]")
 # A word that every split pattern used here cuts alike: after its last letter.
-plain_word = re.compile(rf"( ?[{LETTERS}]+)([!-/:-@\[-`{{-~]*)").fullmatch
+plain_word = re.compile(rf"( ?[{LETTERS}]++)([!-/:-@\[-`{{-~]*+)").fullmatch
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,12 +38,15 @@ class WordMemo(dict):
     one by one. ``function`` gets a word with its leading space and returns a
     buffer. Frequent words are looked up. About ``most`` words are remembered:
     when half of them are new, those not used since the last such time are
-    forgotten.
+    forgotten. ``loose`` says that neither case nor white space changes what
+    the function returns, except in texts with one of the ``marks`` (in lower
+    case); then fewer different words are left.
     """
 
-    def __init__(self, function: Callable[[str], bytes], most: int = MOST_WORDS):
+    def __init__(self, function: Callable[[str], bytes], most: int = MOST_WORDS, loose: bool = False,
+                 marks: tuple[str, ...] = ()):
         super().__init__()
-        self.function, self.most = function, most
+        self.function, self.most, self.loose, self.marks = function, most, loose, marks
         self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -58,6 +63,10 @@ class WordMemo(dict):
         if len(self) > self.most // 2:
             self.older = dict(self)
             self.clear()
+        if self.loose and not _UNUSUAL.search(text):
+            lower = text.lower()
+            if not any(mark in lower for mark in self.marks):
+                return b"".join(map(self.__getitem__, lower.split()))
         if _RUN.search(text):
             head, *words = _WORD_START.split(text)
             words = [w[1:] for w in words]
@@ -94,4 +103,5 @@ def word_tokenizer(path: str) -> WordMemo:
             return known + part_ids(marks.translate(single)) if marks else known
         return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    return WordMemo(ids)
+    special = tuple(token.content.lower() for token in tokenizer.get_added_tokens_decoder().values())
+    return WordMemo(ids, loose=prepared(" A\n") == prepared("a"), marks=special)
