@@ -79,6 +79,39 @@ def test_incremental_load_continues_ids_and_skips_loaded_files(spark, scratch_di
     assert again["quarantine"].rows_before == 0
 
 
+def test_incremental_load_stopped_after_the_facts_doubles_nothing(spark, scratch_dir, monkeypatch):
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    lines = edge_lines(spark)
+    load.incremental_load(spark, lines.where(F.col("file_name") == "a.csv"), warehouse)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(load, "finish_load", stop)
+        load.incremental_load(spark, lines, warehouse)
+    assert warehouse.count("fact_transactions") == len(VALID)
+    again = {r.table_name: r for r in load.incremental_load(spark, lines, warehouse).collect()}
+    assert again["fact_transactions"].rows_added == len(VALID) - 4
+    ids = sorted(int(r.transaction_id[4:]) for r in warehouse.read("fact_transactions").collect())
+    assert ids == list(range(len(VALID)))
+    keys = [r.customer_id for r in warehouse.read("dim_customers").collect()]
+    assert sorted(keys) == sorted(set(keys))
+
+
+def test_stream_totals_publish_only_their_own_lines(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "source")
+    edge_lines(spark).repartition(3, "src_order").write.parquet(source)
+    for start, name in ((streams.stream_monthly_revenue, "months"), (streams.stream_error_counts, "errors")):
+        out = os.path.join(scratch_dir, name)
+        for _ in range(2):                                             # a restart changes nothing
+            start(streams.line_stream(spark, source, SCHEMA), out, out + "_cp").awaitTermination()
+    months = spark.read.parquet(os.path.join(scratch_dir, "months")).collect()
+    assert sum(r.lines for r in months) == len(VALID) and all(r.month for r in months)
+    errors = spark.read.parquet(os.path.join(scratch_dir, "errors")).collect()
+    assert sum(r.rows for r in errors) == len(EXPECTED_ERRORS) - len(VALID) and all(r.error for r in errors)
+
+
 def test_restart_after_stop_matches_one_run(spark, scratch_dir):
     one_run = Warehouse(spark, os.path.join(scratch_dir, "one_run"))
     load.restartable_load(spark, edge_lines(spark), one_run, os.path.join(scratch_dir, "p1"))

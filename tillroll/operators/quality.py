@@ -63,10 +63,14 @@ def _dim_keys(dim: DataFrame, key: str) -> DataFrame:
 
 
 def fk_orphans(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows whose non-null key has no exactly equal dimension key."""
+    """Fact rows whose non-null key has no exactly equal dimension key.
+
+    Keys are compared once each, so one that many rows hold isn't compared
+    row by row; then only the rows of missing keys are fetched.
+    """
     def orphans(key, dim):
-        return (fact.where(F.col(key).isNotNull())
-                .join(_dim_keys(dim, key), key, "left_anti")
+        missing = _dim_keys(fact, key).join(_dim_keys(dim, key), key, "left_anti")
+        return (fact.join(missing, key, "left_semi")
                 .select("transaction_id", F.lit(key).alias("key_name"), F.col(key).alias("key_value")))
     return orphans("customer_id", customers).unionByName(orphans("stock_code", products))
 
@@ -112,8 +116,9 @@ def warehouse_audit(customers: DataFrame, products: DataFrame, fact: DataFrame)
          | _longer("customer_id", 20) | _longer("stock_code", 20))])
 
     def orphan_count(key, dim):
-        return (fact.where(F.col(key).isNotNull()).join(_dim_keys(dim, key), key, "left_anti")
-                .agg(F.count(F.lit(1)).alias("n")))
+        rows = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        return (rows.join(_dim_keys(dim, key), key, "left_anti")
+                .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n")))
 
     parts = [
         rows("dim_customers", cust, ["null_key"]),

@@ -147,7 +147,7 @@ def _field_code(field: str, rules: Sequence[FieldRule]) -> Column:
         parts.append(F.nullif(F.col("price_reason"), F.lit("ok")))
     limit = "out_of_range" if field == "UnitPrice" else "too_long"
     if field in ("InvoiceNo", "StockCode", "UnitPrice", "CustomerID", "Country"):
-        parts.append(F.when(F.array_contains(F.col("violations"), f"{field}:{limit}"), F.lit(limit)))
+        parts.append(F.when(_storage_flags()[f"{field}:{limit}"], F.lit(limit)))
     for rule in rules:
         if rule.field == field and rule.check is not None:
             parts.append(F.when(~F.coalesce(rule.check(text), F.lit(False)), F.lit(rule.reason)))

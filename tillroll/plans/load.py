@@ -129,14 +129,15 @@ def append_table(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) ->
                  "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
 
 
-LEDGER = "_loaded_files"
+LEDGER, LEDGER_SCHEMA = "_loaded_files", "file_name string, load int"
 
 
 def _ledger(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The files of all finished loads; a load without named files has one null."""
     try:
-        return spark.read.schema("file_name string").parquet(warehouse.path(LEDGER))
+        return spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.path(LEDGER))
     except AnalysisException:
-        return spark.createDataFrame([], "file_name string")
+        return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def next_transaction_number(fact: DataFrame) -> int:
@@ -155,16 +156,32 @@ def new_dimension_rows(valid: DataFrame, stored: DataFrame, key: str, attribute:
             .withColumn("created_at", _ts_literal(run_ts)))
 
 
+def finish_load(lines: DataFrame, warehouse: Warehouse, number: int) -> None:
+    """Record a load and its files in the ledger, in one write."""
+    spark = lines.sparkSession
+    done = spark.createDataFrame([(None, number)], LEDGER_SCHEMA)
+    if "file_name" in lines.columns:
+        done = done.unionByName(lines.select("file_name", F.lit(number).alias("load")).distinct())
+    done.write.mode("append").parquet(warehouse.path(LEDGER))
+
+
 def incremental_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add unseen keys and append facts with continuing ids; quarantine the rejects.
 
     Lines of a file this warehouse already loaded are skipped, so running the
     job again on the same delivery adds nothing.
+
+    A load is finished once its number is in the ledger. One that stopped
+    before leaves its number free: the next load takes it, drops what the
+    stopped one had written to the fact table, and writes its own rows there.
     """
     warehouse.create()
+    ledger = _ledger(spark, warehouse)
+    number = (ledger.agg(F.max("load")).first()[0] or 0) + 1
+    warehouse.write_load("fact_transactions", spark.createDataFrame([], SCHEMAS["fact_transactions"]), number)
     before = _counts(warehouse)
     if "file_name" in lines.columns:
-        lines = lines.join(_ledger(spark, warehouse).distinct(), "file_name", "left_anti")
+        lines = lines.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
     staged = stage_lines(spark, lines, new_work_dir(spark, "stage"))
     rejects = validation.quarantine_records(staged)
     warehouse.write_quarantine(rejects)
@@ -179,9 +196,8 @@ def incremental_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
     products.write.parquet(products_path)
     warehouse.write("dim_customers", spark.read.parquet(customers_path), "append")
     warehouse.write("dim_products", spark.read.parquet(products_path), "append")
-    warehouse.write("fact_transactions", star.fact_transactions(valid, first_id), "append")
-    if "file_name" in lines.columns:
-        lines.select("file_name").distinct().write.mode("append").parquet(warehouse.path(LEDGER))
+    warehouse.write_load("fact_transactions", star.fact_transactions(valid, first_id), number)
+    finish_load(lines, warehouse, number)
     after = _counts(warehouse)
     quarantined = staged.where(~validation.is_valid()).count()
     rows = [(n, before[n], after[n] - before[n], after[n]) for n in TABLES]

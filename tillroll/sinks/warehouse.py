@@ -62,7 +62,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table; a table never written reads as empty."""
-        reader = self.spark.read.schema(SCHEMAS[name])
+        reader = self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
         try:
             return reader.parquet(self.path(name))
         except AnalysisException:
@@ -78,6 +78,10 @@ class Warehouse:
         """Overwrite (full refresh) or append a table, with the warehouse column order."""
         df.select(*conform(SCHEMAS[name])).write.mode(mode).parquet(self.path(name))
 
+    def write_load(self, name: str, df: DataFrame, load: int) -> None:
+        """Write one numbered load into a table; writing it again replaces its rows instead of adding to them."""
+        df.select(*conform(SCHEMAS[name])).write.mode("overwrite").parquet(f"{self.path(name)}/load-{load}")
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 

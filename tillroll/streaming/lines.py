@@ -17,15 +17,15 @@ text, which stays small.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
 from tillroll.operators import ordering, star, validation
 from tillroll.operators.reports import month_of
-from tillroll.plans.load import _ts_literal, load_time
+from tillroll.plans.load import _ts_literal, load_time, stage_lines
 from tillroll.sinks.warehouse import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA, conform
-from tillroll.sources.quarantine import QUARANTINE_SCHEMA
+from tillroll.sources.quarantine import QUARANTINE_SCHEMA, read_quarantine, write_quarantine
 
 
 def line_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -62,12 +62,8 @@ class StreamLoad:
     def process(self, batch: DataFrame, epoch: int) -> None:
         """Load one micro-batch; safe to run again for the same epoch."""
         spark = self.spark
-        stage = f"{self.path('_staged')}/epoch={epoch}"
-        validation.validate_lines(batch).write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        rejects = validation.quarantine_records(staged)
-        (rejects.write.mode("overwrite").option("header", "true").option("escape", '"')
-         .csv(f"{self.path('quarantine')}/epoch={epoch}"))
+        staged = stage_lines(spark, batch, f"{self.path('_staged')}/epoch={epoch}")
+        write_quarantine(validation.quarantine_records(staged), f"{self.path('quarantine')}/epoch={epoch}")
 
         valid = validation.valid_lines(staged)
         run_ts = _ts_literal(load_time())
@@ -90,12 +86,10 @@ class StreamLoad:
         return self.read("fact_transactions", FACT_SCHEMA).select(*conform(FACT_SCHEMA))
 
     def quarantine(self) -> DataFrame:
-        try:
-            return (self.spark.read.schema(QUARANTINE_SCHEMA).option("header", "true")
-                    .option("escape", '"').option("multiLine", "true").csv(self.path("quarantine"))
-                    .select("row", "error", "data"))
-        except AnalysisException:
-            return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+        """The rejected lines of all batches; none before the first batch."""
+        stored = read_quarantine(self.spark, self.path("quarantine"))
+        return (self.spark.createDataFrame([], QUARANTINE_SCHEMA) if stored is None
+                else stored.select("row", "error", "data"))
 
 
 def stream_load_lines(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -107,9 +101,14 @@ def stream_load_lines(stream: DataFrame, root: str, checkpoint: str, available_n
     return writer.start()
 
 
-def _complete_to_table(aggregate: DataFrame, table_path: str, checkpoint: str, available_now: bool):
+def _complete_to_table(aggregate: DataFrame, wanted: Column, table_path: str, checkpoint: str, available_now: bool):
+    """Publish the wanted groups after every batch.
+
+    The filter belongs here: on the stream itself Catalyst would push it below
+    the line rules and repeat every rule in it.
+    """
     def publish(df, epoch):
-        df.write.mode("overwrite").parquet(table_path)
+        df.where(wanted).write.mode("overwrite").parquet(table_path)
 
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -118,22 +117,22 @@ def _complete_to_table(aggregate: DataFrame, table_path: str, checkpoint: str, a
 
 
 def monthly_revenue_totals(stream: DataFrame) -> DataFrame:
-    """Running revenue and line count per invoice month of the valid lines."""
-    valid = validation.validate_lines(stream).where(validation.is_valid())
-    return (valid.groupBy(month_of(F.col("invoice_ts")).alias("month"))
-            .agg(F.sum(M.to_cents(F.col("line_total"))).cast(M.MONEY_SUM_TYPE).alias("revenue"),
+    """Running revenue and line count per invoice month of the valid lines; rejected lines have no month."""
+    valid = validation.is_valid()
+    return (validation.validate_lines(stream)
+            .groupBy(F.when(valid, month_of(F.col("invoice_ts"))).alias("month"))
+            .agg(F.sum(F.when(valid, M.to_cents(F.col("line_total")))).cast(M.MONEY_SUM_TYPE).alias("revenue"),
                  F.count(F.lit(1)).alias("lines")))
 
 
 def error_counts(stream: DataFrame) -> DataFrame:
-    """Running count of rejected lines per exact error text."""
-    rejected = validation.validate_lines(stream).where(~validation.is_valid())
-    return rejected.groupBy("error").agg(F.count(F.lit(1)).alias("rows"))
+    """Running count of lines per exact error text, which is empty for valid lines."""
+    return validation.validate_lines(stream).groupBy("error").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def stream_monthly_revenue(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    return _complete_to_table(monthly_revenue_totals(stream), table_path, checkpoint, available_now)
+    return _complete_to_table(monthly_revenue_totals(stream), F.col("month").isNotNull(), table_path, checkpoint, available_now)
 
 
 def stream_error_counts(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
-    return _complete_to_table(error_counts(stream), table_path, checkpoint, available_now)
+    return _complete_to_table(error_counts(stream), ~validation.is_valid(), table_path, checkpoint, available_now)
