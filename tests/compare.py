@@ -11,7 +11,7 @@ import os
 import duckdb
 
 TABLES = ("invoice_lines", "landing_files", "warehouse_customers", "warehouse_products",
-          "warehouse_transactions", "rejected_lines")
+          "warehouse_transactions", "rejected_lines", "marketplace_lines")
 
 
 def _glob(path: str) -> str:

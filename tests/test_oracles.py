@@ -60,6 +60,9 @@ CASES = {
     "incremental_load": (jobs.incremental_load, L.INCREMENTAL_LOAD_SQL, ()),
     "merge_dimensions": (jobs.merge_dimensions, L.MERGE_DIMENSIONS_SQL, ()),
     "clustered_fact": (jobs.clustered_fact, W.CLUSTERED_FACT_SQL, ()),
+    "cohort_value": (jobs.cohort_value, W.COHORT_VALUE_SQL, ()),
+    "resent_files": (jobs.resent_files, W.RESENT_FILES_SQL, ()),
+    "customer_history": (jobs.customer_history, L.CUSTOMER_HISTORY_SQL, ()),
     "write_quarantine": (jobs.write_quarantine, L.QUARANTINE_RECORDS_SQL, (2,)),
 }
 

@@ -1,4 +1,4 @@
-"""Reports over raw invoice lines, rejected ones included: late deliveries and returns."""
+"""Reports over raw invoice lines, rejected ones included: late and repeated deliveries, and returns."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY_SUM_TYPE
 from tillroll.operators.validation import is_valid, validate_lines
+from tillroll.schema import RAW_FIELDS
 
 MONTH = "yyyy-MM"
 RETURNED = "Quantity:not_positive"
@@ -46,3 +47,20 @@ def net_revenue(raw: DataFrame) -> DataFrame:
         F.count_if(is_valid() | returned).alias("counted"))
     net = (F.col("gross_revenue") - F.col("returned")).cast(MONEY_SUM_TYPE)
     return months.where("counted > 0").select("month", "gross_revenue", "returned", net.alias("net_revenue"))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files that hold the same lines as an earlier file, each equally often, in any order.
+
+    Returns ``file_name``, ``original_file`` (the first of all that match) and
+    ``lines``. A file's lines are summed up as their number and two sums of
+    64-bit hashes, so no file is gathered in one place. A null differs from an
+    empty text.
+    """
+    fields = [part for name in RAW_FIELDS for part in (F.col(name).isNull(), F.col(name))]
+    content = [F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    files = lines.groupBy("file_name").agg(F.min("src_order").alias("arrived"), F.count(F.lit(1)).alias("lines"), *content)
+    same = ["lines", "sum_1", "sum_2"]
+    originals = files.groupBy(*same).agg(F.min(F.struct("arrived", "file_name")).alias("first"))
+    return (files.join(originals, same).where(F.col("file_name") != F.col("first.file_name"))
+            .select("file_name", F.col("first.file_name").alias("original_file"), "lines"))

@@ -296,3 +296,13 @@ UNION ALL
 SELECT 'products', stock_code, arg_min_null(descr, src_order), 'new' FROM valid
 WHERE stock_code NOT IN (SELECT stock_code FROM warehouse_products WHERE stock_code IS NOT NULL)
 GROUP BY stock_code""")
+
+CUSTOMER_HISTORY_SQL = _with("""
+, placed AS (
+    SELECT customer_id, ctry AS country, invoice_ts, src_order,
+           lag(lower(ctry)) OVER (PARTITION BY customer_id ORDER BY invoice_ts, src_order) AS before
+    FROM valid WHERE ctry <> '')
+SELECT customer_id, row_number() OVER periods AS period, country, invoice_ts AS valid_from,
+       lead(invoice_ts) OVER periods AS valid_to
+FROM placed WHERE before IS DISTINCT FROM lower(country)
+WINDOW periods AS (PARTITION BY customer_id ORDER BY invoice_ts, src_order)""")

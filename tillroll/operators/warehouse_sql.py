@@ -178,3 +178,27 @@ CLUSTERED_FACT_SQL = """
 SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM warehouse_transactions"""
 
 READ_QUARANTINE_SQL = """SELECT "row", error, data FROM rejected_lines"""
+
+COHORT_VALUE_SQL = """
+WITH spent AS (
+    SELECT customer_id, date_trunc('month', transaction_date) AS month, total_amount,
+           date_trunc('month', min(transaction_date) OVER (PARTITION BY customer_id)) AS cohort
+    FROM warehouse_transactions WHERE customer_id IS NOT NULL),
+months AS (
+    SELECT cohort, date_diff('month', cohort, month) AS months_since,
+           count(DISTINCT customer_id) AS customers, sum(total_amount) AS revenue
+    FROM spent GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_since, customers, revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY months_since) AS revenue_to_date
+FROM months"""
+
+RESENT_FILES_SQL = """
+WITH line AS (
+    SELECT file_name, src_order, to_json({'a': InvoiceNo, 'b': StockCode, 'c': Description, 'd': Quantity,
+                                          'e': InvoiceDate, 'f': UnitPrice, 'g': CustomerID, 'h': Country})::VARCHAR AS content
+    FROM marketplace_lines),
+files AS (
+    SELECT file_name, min(src_order) AS arrived, count(*) AS lines, md5(string_agg(content, chr(10) ORDER BY content)) AS content
+    FROM line GROUP BY file_name),
+named AS (SELECT *, first(file_name) OVER (PARTITION BY content ORDER BY arrived) AS original_file FROM files)
+SELECT file_name, original_file, lines FROM named WHERE file_name <> original_file"""

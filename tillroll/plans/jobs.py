@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import deliveries, dimensions, ordering, quality, reports, star, validation
+from tillroll.operators import customers, deliveries, dimensions, ordering, quality, reports, star, validation
 from tillroll.plans import load
 from tillroll.plans import sql_reports as sql_text_reports
 from tillroll.session import materialize, new_work_dir
@@ -341,3 +341,18 @@ def late_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.net_revenue(_lines(spark, tables_dir))
+
+
+def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.resent_files(T.load(spark, tables_dir, T.MARKETPLACE_LINES))
+
+
+def cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cohort_value(_fact(spark, tables_dir))
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history as a table of its own and read it back."""
+    path = new_work_dir(spark, "customer-history")
+    customers.customer_history(_valid(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Source tables of this project.
 INVOICE_LINES = "invoice_lines"
 LANDING_FILES = "landing_files"
+MARKETPLACE_LINES = "marketplace_lines"
 STORED_CUSTOMERS = "warehouse_customers"
 STORED_PRODUCTS = "warehouse_products"
 STORED_TRANSACTIONS = "warehouse_transactions"
