@@ -100,6 +100,17 @@ def test_secrets_equal_plain_patterns_and_examples_are_told_apart(spark, docs, n
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_a_credential_of_few_owners_is_live_in_any_number_of_documents(spark):
+    # Made-up credentials.
+    issued = "ghp_" + "A1b2" * 9
+    rows = [(i, f"note {i} token=repeated-key-1", "s1") for i in range(30)] + [(i, issued, "s2") for i in range(30, 60)]
+    repeated = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in secret_scan.remove_live_secrets(repeated).collect()}
+    assert texts == {i: f"note {i} token={secret_scan.MASK}" if i < 30 else secret_scan.MASK for i in range(60)}
+    spans = secret_scan.find_secrets(repeated).where("doc_id >= 30").collect()
+    assert [[(s.kind, s.live) for s in r.spans] for r in spans] == [[("issued", True)]] * 30
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, docs, none):
     words = {"en": "the of and thing over with about there", "de": "der und nicht schön über auch ein machen"}
     rows = [(i, " ".join(np.random.default_rng(i).permutation(words[lang].split())), lang)

@@ -32,9 +32,8 @@ ISSUED = Detector("issued", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z
                             r"|sk_live_[A-Za-z0-9]{24,}|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+)",
                   0, 20)
 
-# A credential with more owners or repositories than this was copied from an example.
+# A credential with more owners than this was copied from an example.
 MOST_OWNERS = 3
-MOST_REPOSITORIES = 20
 MASK = "[credential removed]"
 
 SPAN = "struct<start:int,rank:int,kind:string,value_start:int,stop:int,owned_by:bigint>"
@@ -68,40 +67,35 @@ def _spans(text: str, rank: int, detector: Detector) -> F.Column:
     return F.when(F.col(text).rlike(detector.pattern), read).otherwise(none)
 
 
-def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
+def scan(docs: DataFrame, owner: str) -> DataFrame:
     """The candidates of every whole text, with whoever published it."""
     rows = docs.select(F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
-                       F.col(repository).cast("string").alias("repository"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     spans = F.concat(*[_spans("text", rank, detector) for rank, detector in enumerate((*BASE, ISSUED))])
-    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository",
-                       F.array_sort(spans).alias("spans"))
+    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "owner", F.array_sort(spans).alias("spans"))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
-                 most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
     """Find the credentials of every document and count who else publishes them.
 
     Returns ``doc_id``, ``text_hash`` and ``spans``: an array, by start and
     then kind, of ``start``, ``rank``, ``kind``, ``value_start``, ``stop``
     (code points, end exclusive), ``base`` and ``live``. A credential is live
-    if at most ``most_owners`` owners and ``most_repositories`` repositories
-    have it anywhere in the table; otherwise it is an example that many have
-    copied. Base kinds are listed either way, issued tokens only if live.
-
-    A null text is empty. Null owners and repositories count as nobody. Every
-    row gives one row, repeated ones too; an empty table gives none.
-    Candidates are folded by credential, owner and repository before they are
-    counted, so one that a third of all documents hold costs a row per task.
+    if at most ``most_owners`` owners have it anywhere in the table, however
+    many documents they repeat it in; otherwise it is an example that many
+    have copied. Base kinds are listed either way, issued tokens only if live.
+
+    A null text is empty. Null owners count as nobody. Every row gives one
+    row, repeated ones too; an empty table gives none. Candidates are folded
+    by credential and owner before they are counted, so one that a third of
+    all documents hold costs a row per task and owner.
     """
-    scanned = materialize(scan(docs, owner, repository))
-    held = scanned.where("size(spans) > 0").select(*KEYS, "owner", "repository", F.explode("spans").alias("span"))
+    scanned = materialize(scan(docs, owner))
+    held = scanned.where("size(spans) > 0").select(*KEYS, "owner", F.explode("spans").alias("span"))
     credential = F.col("span.owned_by").alias("credential")
-    owners = held.select(credential, "owner").distinct().groupBy("credential").agg(F.count("owner").alias("owners"))
-    repositories = (held.select(credential, "repository").distinct().groupBy("credential")
-                    .agg(F.count("repository").alias("repositories")))
-    spread = materialize(owners.join(repositories, "credential"))
-    live = (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)
+    spread = materialize(held.select(credential, "owner").distinct()
+                         .groupBy("credential").agg(F.count("owner").alias("owners")))
+    live = F.col("owners") <= most_owners
     base = F.col("span.rank") < len(BASE)
     judged = (held.select(*KEYS, credential, "span").distinct().join(spread, "credential").where(base | live)
               .select(*KEYS, F.struct("span.start", "span.rank", "span.kind", "span.value_start", "span.stop",
@@ -112,13 +106,13 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     return scanned.join(found, same, "left").select(*KEYS, F.coalesce("found", none).alias("spans"))
 
 
-def remove_live_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def remove_live_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """Replace each live credential's value in ``text`` by a fixed mark, wherever the document repeats it.
 
     Examples that many have copied stay, and so do all other columns and all
     rows.
     """
-    spans = find_secrets(docs, owner, repository).select(*KEYS, F.filter("spans", lambda s: s["live"]).alias("live"))
+    spans = find_secrets(docs, owner).select(*KEYS, F.filter("spans", lambda s: s["live"]).alias("live"))
     found = materialize(spans.where("size(live) > 0").distinct().toDF("found_id", "found_hash", "found_live"))
     text = docs["text"]
     values = F.transform(found["found_live"], lambda s: F.substring(text, s["value_start"] + 1, s["stop"] - s["value_start"]))
