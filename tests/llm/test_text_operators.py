@@ -111,6 +111,16 @@ def test_a_credential_of_few_owners_is_live_in_any_number_of_documents(spark):
     assert [[(s.kind, s.live) for s in r.spans] for r in spans] == [[("issued", True)]] * 30
 
 
+def test_a_credential_inside_another_leaves_no_rest(spark):
+    # Made-up credentials.
+    cases = {"password=acme2024 and token=acme2024-prod-77x, é acme2024-prod-77x acme2024": "password=# and token=#, é # #",
+             "secret: removed, token=0123456789abcdef01234567": "secret: #, token=#",
+             "password=token=acme20 or token=acme2024x": "password=# or token=#"}
+    rows = spark.createDataFrame([(i, text, "s1") for i, text in enumerate(cases)], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in secret_scan.remove_live_secrets(rows).collect()}
+    assert found == {i: text.replace("#", secret_scan.MASK) for i, text in enumerate(cases.values())}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, docs, none):
     words = {"en": "the of and thing over with about there", "de": "der und nicht schön über auch ein machen"}
     rows = [(i, " ".join(np.random.default_rng(i).permutation(words[lang].split())), lang)

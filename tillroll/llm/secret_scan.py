@@ -106,6 +106,28 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
     return scanned.join(found, same, "left").select(*KEYS, F.coalesce("found", none).alias("spans"))
 
 
+def _masked(text: F.Column, live: F.Column) -> F.Column:
+    """The text with a mark for each live span, by start, and for each repeat of a live value between them.
+
+    Longer values are looked for first, so that one inside another leaves no
+    rest. Values have no backslash, so they can be quoted in a pattern.
+    """
+    values = F.transform(live, lambda s: F.substring(text, s["value_start"] + 1, s["stop"] - s["value_start"]))
+    longest = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
+    repeats = F.concat(F.lit(r"\Q"), F.array_join(longest, r"\E|\Q"), F.lit(r"\E"))
+
+    def piece(start: F.Column, length: F.Column) -> F.Column:
+        return F.regexp_replace(F.substring(text, start + 1, length), repeats, F.lit(MASK))
+
+    def add(state: F.Column, span: F.Column) -> F.Column:
+        before = F.concat(state["text"], piece(state["at"], span["value_start"] - state["at"]), F.lit(MASK))
+        return F.struct(F.greatest(state["at"], span["stop"]).alias("at"),
+                        F.when(span["value_start"] < state["at"], state["text"]).otherwise(before).alias("text"))
+
+    return F.aggregate(live, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), add,
+                       lambda state: F.concat(state["text"], piece(state["at"], F.length(text))))
+
+
 def remove_live_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     """Replace each live credential's value in ``text`` by a fixed mark, wherever the document repeats it.
 
@@ -115,10 +137,8 @@ def remove_live_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     spans = find_secrets(docs, owner).select(*KEYS, F.filter("spans", lambda s: s["live"]).alias("live"))
     found = materialize(spans.where("size(live) > 0").distinct().toDF("found_id", "found_hash", "found_live"))
     text = docs["text"]
-    values = F.transform(found["found_live"], lambda s: F.substring(text, s["value_start"] + 1, s["stop"] - s["value_start"]))
-    masked = F.aggregate(values, text, lambda left, value: F.replace(left, value, F.lit(MASK)))
     same = (docs["doc_id"].eqNullSafe(found["found_id"])
             & (F.xxhash64(F.coalesce(text, F.lit(""))) == found["found_hash"]))
     return docs.join(found, same, "left").select(
-        *[F.when(found["found_live"].isNull(), text).otherwise(masked).alias("text") if name == "text" else docs[name]
+        *[F.when(found["found_live"].isNull(), text).otherwise(_masked(text, found["found_live"])).alias("text") if name == "text" else docs[name]
           for name in docs.columns])
