@@ -135,6 +135,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, none):
     assert language_profiles.learn_profiles(none) == {}
 
 
+def test_texts_labelled_unknown_get_a_learned_language(spark):
+    rows = [(1, "the of and thing", "en"), (2, "der und nicht auch", "de"), (3, "xyzzy plugh", "und"), (4, "xyzzy plugh", None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language_profiles.learn_profiles(texts)
+    assert set(profiles) == {"en", "de"}
+    found = {r.doc_id: r.lang for r in language_profiles.with_languages(texts, profiles).collect()}
+    assert set(found) == {1, 2, 3, 4} and set(found.values()) == {"en", "de"}
+
+
 def test_token_files_keep_order_and_ids(spark, docs, none, tmp_path):
     path, encode = tokenizer_file("word_bpe_49k.json"), tokenizer("word_bpe_49k.json")
     kept = docs.where("doc_id IS NOT NULL").distinct()

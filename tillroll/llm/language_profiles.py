@@ -56,12 +56,12 @@ def learn_profiles(labelled: DataFrame, most_docs: int = TRAINING_DOCS) -> dict[
 
     About ``most_docs`` documents of each language are read, chosen by the
     hash of ``doc_id``; all of them where there are fewer. Rows without text or language teach
-    nothing. A profile has at most ``PROFILE_GRAMS`` n-grams, so all of them
+    nothing, nor do those labelled ``und``, whose language nobody knows. A profile has at most ``PROFILE_GRAMS`` n-grams, so all of them
     fit the driver.
     """
     importable(labelled.sparkSession)
     rows = labelled.select("doc_id", F.col("lang").cast("string"), F.col("text").cast("string"))
-    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
+    rows = rows.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     sizes = dict(rows.groupBy("lang").count().collect())
     if not sizes:
         return {}
