@@ -19,10 +19,9 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Set ``lang`` to the language found in the text; documents without any letter go.
 
     Profiles are learned from the labelled documents. If none has a label,
-    nothing can be told apart and all documents stay as they are.
+    languages can't be told apart and ``lang`` stays as it is.
     """
-    profiles = language_profiles.learn_profiles(docs)
-    return language_profiles.with_languages(docs, profiles) if profiles else docs
+    return language_profiles.with_languages(docs, language_profiles.learn_profiles(docs))
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import (bpe_automaton, extendible_shards, language_profiles, packing, secret_scan, simhash,
                           token_files)
 from tillroll.llm.word_tokens import tokenizer_file, word_tokenizer
@@ -144,6 +145,12 @@ def test_texts_labelled_unknown_get_a_learned_language(spark):
     assert set(found) == {1, 2, 3, 4} and set(found.values()) == {"en", "de"}
 
 
+def test_texts_without_letters_go_even_if_no_language_is_labelled(spark):
+    rows = [(1, "words", None), (2, "12 + 34", None), (3, None, None), (4, "é", "und"), (5, "", "und")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identified(spark, texts, "").collect())) == [rows[0], rows[3]]
+
+
 def test_token_files_keep_order_and_ids(spark, docs, none, tmp_path):
     path, encode = tokenizer_file("word_bpe_49k.json"), tokenizer("word_bpe_49k.json")
     kept = docs.where("doc_id IS NOT NULL").distinct()

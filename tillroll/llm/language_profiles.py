@@ -29,6 +29,10 @@ def _letters() -> np.ndarray:
     return np.fromiter(map(str.isalpha, map(chr, range(0x110000))), dtype=bool, count=0x110000)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of one to three letters in a whole text, ascending, and how often each occurs.
 
@@ -128,14 +132,15 @@ def identify_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataF
 def with_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """The documents with a letter in ``text``, with the identified language as ``lang``.
 
-    All columns stay in their order, and repeated rows stay too.
+    If no language was learned, ``lang`` stays as it is. All columns stay in
+    their order, and repeated rows stay too.
     """
     importable(docs.sparkSession)
     known = Profiles(profiles)
 
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: known.identify(text)[0])
+        return texts.map(lambda text: known.identify(text)[0] if has_letter(text) else None)
 
-    found = docs.withColumn("lang", language(F.col("text").cast("string")))
-    return found.where(F.col("lang") != UNKNOWN)
+    found = language(F.col("text").cast("string"))
+    return docs.withColumn("lang", found).where("lang IS NOT NULL") if profiles else docs.where(found.isNotNull())
