@@ -61,6 +61,18 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 120)}}
 
 
+def test_sites_are_parted_by_any_public_suffix(spark, tmp_path):
+    (tmp_path / "list").write_text("// sites\ncom\nuk\ngov.uk\ncom.mx\ngithub.io\n\n*.ck\n!www.ck\na.b.c.jp\n公司.cn\n", "utf-8")
+    expected = {"x.a.gov.uk": ("gov.uk", "a.gov.uk"), "a.com.mx": ("com.mx", "a.com.mx"), "me.github.io": ("github.io", "me.github.io"),
+                "github.io": ("github.io", "github.io"), "x.y.co.ck": ("co.ck", "y.co.ck"), "a.www.ck": ("ck", "www.ck"),
+                "ck": ("ck", "ck"), "x.y.a.b.c.jp": ("a.b.c.jp", "y.a.b.c.jp"), "x.b.c.jp": ("jp", "c.jp"), "": ("", ""),
+                "x.example.com": ("com", "example.com"), "a.b.xn--55qx5d.cn": ("xn--55qx5d.cn", "b.xn--55qx5d.cn")}
+    hosts = spark.createDataFrame([(host,) for host in expected], "host string")
+    found = url_reputation.registered_domains(hosts, url_reputation.public_suffixes(str(tmp_path / "list")))
+    assert {r.host: (r.suffix, r.domain) for r in found.collect()} == expected
+    assert url_reputation.public_suffixes(str(tmp_path / "none")) == list(url_reputation.SECOND_LEVEL)
+
+
 def test_urls_follow_the_longest_rule_and_then_the_record(spark):
     urls = ["http://A.example.NET/fr/1", "https://example.net/en/x?q#f", "http://m.example.com/de/", "http://x.org/fr/9",
             "http://bad.test/a", "http://good.test/a", "no scheme", None, "http://net", "a://b://c/d", "http://xexample.com/de/"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
 
-# Suffixes of two labels under which names are registered.
+# Where systems keep the public suffix list, and what stands in for it where it isn't installed.
+SUFFIX_FILE = "/usr/share/publicsuffix/public_suffix_list.dat"
 SECOND_LEVEL = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za", "com.cn")
 
 
@@ -52,6 +55,42 @@ def matching_rule(host: F.Column, path: F.Column, rules: tuple[Rule, ...]) -> tu
     return name, verdict
 
 
+def public_suffixes(path: str = SUFFIX_FILE) -> list[str]:
+    """The rules of a public suffix list, international names in both spellings; a few common ones without the file."""
+    if not Path(path).exists():
+        return list(SECOND_LEVEL)
+    lines = Path(path).read_text("utf-8").splitlines()
+    rules = [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
+    return sorted({*rules, *(rule.encode("idna").decode() for rule in rules)})
+
+
+def registered_domains(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
+    """Add ``suffix``, under which names are registered, and the registered ``domain`` to distinct hosts.
+
+    ``suffixes`` are rules of the public suffix list: ``co.uk``, ``*.ck`` for
+    every name below ``ck``, ``!www.ck`` for an exception. The longest that
+    fits counts; without one, the last label is the suffix.
+    """
+    more = {"*": 1, "!": -1}
+    rules = [(rule.lstrip("*!."), more.get(rule[0], 0)) for rule in suffixes if "." in rule]
+    table = hosts.sparkSession.createDataFrame(rules, "tail string, more int")
+    deepest = max((tail.count(".") + 1 for tail, _ in rules), default=1)
+    labels = F.split("host", r"\.")
+
+    def last(n: F.Column) -> F.Column:
+        return F.array_join(F.slice(labels, -n, n), ".")
+
+    tails = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(deepest))),
+                        lambda n: F.struct(n.alias("n"), last(n).alias("tail")))
+    taken = F.col("n") + F.col("more")
+    found = (hosts.select("host", F.size(labels).alias("size"), F.inline(tails)).join(F.broadcast(table), "tail")
+             .where(taken <= F.col("size")).groupBy("host")
+             .agg(F.max(F.struct(F.col("more") < 0, taken.alias("taken")))["taken"].alias("taken")))
+    taken = F.coalesce("taken", F.lit(1))
+    return (hosts.join(found, "host", "left").withColumn("suffix", last(taken))
+            .withColumn("domain", F.when(F.size(labels) > taken, last(taken + 1)).otherwise(F.col("host"))).drop("taken"))
+
+
 def _shrink(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
     """Give each group the beta posterior of its bad share, with its parent's mean as the prior's.
 
@@ -72,7 +111,7 @@ def _shrink(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
         .withColumn("weight", F.col("pages") + weight).drop("prior")
 
 
-def host_reputation(hosts: DataFrame) -> DataFrame:
+def host_reputation(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
     """The posterior of each host's share of bad pages.
 
     ``hosts`` has ``host``, ``pages`` (labelled ones) and ``bad``. Evidence is
@@ -80,12 +119,7 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     hosts, so that a host without labelled pages has its domain's record.
     Returns ``host``, ``bad_share`` and ``bad_share_low``, its lower bound.
     """
-    labels = F.split("host", r"\.")
-    two = F.array_join(F.slice(labels, -2, 2), ".")
-    suffix = F.when((F.size(labels) > 1) & two.isin(*SECOND_LEVEL), two).otherwise(F.element_at(labels, -1))
-    taken = F.size(F.split("suffix", r"\.")) + 1
-    domain = F.when(F.size(labels) >= taken, F.array_join(F.slice(labels, -taken, taken), ".")).otherwise(F.col("host"))
-    hosts = hosts.withColumn("suffix", suffix).withColumn("domain", domain).withColumn("every", F.lit(1))
+    hosts = materialize(registered_domains(hosts, suffixes).withColumn("every", F.lit(1)))
     sums = (F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     domains = hosts.groupBy("domain", "suffix", "every").agg(*sums)
     suffixes = domains.groupBy("suffix", "every").agg(*sums)
@@ -99,14 +133,16 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES,
-               most_bad: float = MOST_BAD) -> DataFrame:
+               most_bad: float = MOST_BAD, suffixes: Iterable[str] | None = None) -> DataFrame:
     """Allow or block every page by its address.
 
     ``pages`` has ``page_id`` and ``url``; ``outcomes`` has ``page_id`` and a
     boolean ``bad`` for the pages that were labelled (nulls are ignored; a
     page with several outcomes is bad if one of them is). The longest rule
     that fits decides. Without one, a page is blocked if the lower bound of
-    its host's share of bad pages is above ``most_bad``.
+    its host's share of bad pages is above ``most_bad``. ``suffixes`` are the
+    public suffixes that part one site from another, by default the installed
+    list.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``,
     ``bad_share`` and ``bad_share_low``. Each row of ``pages`` gives one row,
@@ -120,7 +156,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
                 .groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("bad")))
     hosts = materialize(parts.select("page_id", "host").join(outcomes, "page_id", "left").groupBy("host")
                         .agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
-    known = materialize(host_reputation(hosts))
+    known = materialize(host_reputation(hosts, public_suffixes() if suffixes is None else suffixes))
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bad_share_low") > most_bad, "block").otherwise("allow")
     return parts.join(known, "host", "left").select("page_id", "host", "path", name.alias("rule"),
