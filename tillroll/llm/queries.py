@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (bpe_automaton, extendible_shards, hamming_search, language_profiles, packing, secret_scan,
-                          simhash, token_files, url_reputation, vector_dedup)
+from tillroll.llm import (bpe_automaton, extendible_shards, filter_audit, hamming_search, html_text, language_profiles, packing,
+                          secret_scan, simhash, token_files, url_reputation, vector_dedup)
 from tillroll.llm.word_tokens import tokenizer_file
 from tillroll.session import new_work_dir
 
@@ -98,3 +98,14 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_BPE), end_id=2)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and how many characters it has."""
+    found = html_text.extract_text(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_audit.audit(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
