@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -94,7 +94,7 @@ def parse_page(html: str | None) -> tuple[Node, list[str]]:
     comments of the markup hold no text.
     """
     root = Node("html")
-    stack, opened, blocks, pending = [("html", root)], Counter(), [], []
+    stack, opened, blocks, pending = [("html", root)], defaultdict(int), [], []
     linked, in_link, at = 0, False, 0
     html = html or ""
 
@@ -112,11 +112,15 @@ def parse_page(html: str | None) -> tuple[Node, list[str]]:
 
     def close(names: tuple[str, ...]) -> None:
         """End the innermost of these elements; a loose one only if no other element lies between."""
-        if not any(opened[name] for name in names):
+        if stack[-1][0] in names and len(stack) > 1:
+            opened[stack.pop()[0]] -= 1
+            return
+        if not any(map(opened.get, names)):
             return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] in names:
-                opened.subtract(name for name, _ in stack[depth:])
+                for name, _ in stack[depth:]:
+                    opened[name] -= 1
                 del stack[depth:]
                 return
             if names[0] in _LOOSE and stack[depth][0] not in _LOOSE:
@@ -168,11 +172,13 @@ def _finish(node: Node) -> None:
             _finish(kid)
         node.chars, node.linked = node.chars + kid.chars, node.linked + kid.linked
         node.digest = (node.digest * 1_000_003 ^ kid.digest) & (1 << 64) - 1
-    node.kids = fold([kid for kid in node.kids if kid.chars])
+    if len(node.kids) > 1 or not node.chars:
+        node.kids = fold([kid for kid in node.kids if kid.chars])
 
 
-def _shape(node: Node) -> tuple:
-    return node.key, {kid.key for kid in node.kids} if node.key.split()[0] not in _LOOSE else None
+def _alike(a: Node, b: Node) -> bool:
+    """Whether two neighbours may be repetitions: the same element and, if it may hold anything, the same kinds of parts."""
+    return a.key == b.key and (a.key == TEXT or a.key.split()[0] in _LOOSE or {k.key for k in a.kids} == {k.key for k in b.kids})
 
 
 def fold(kids: list[Node]) -> list[Node]:
@@ -183,8 +189,10 @@ def fold(kids: list[Node]) -> list[Node]:
         for size in range(1, LONGEST_GROUP + 1):
             if len(out) < 2 * size:
                 break
+            if out[-size - 1].key != kid.key:
+                continue
             first, second = out[-2 * size:-size], out[-size:]
-            if all(a.key == b.key for a, b in zip(first, second)) and all(_shape(a) == _shape(b) for a, b in zip(first, second)):
+            if all(map(_alike, first, second)):
                 for a, b in zip(first, second):
                     merge(a, b, same_pages=True)
                     a.repeated = True
@@ -200,6 +208,12 @@ def merge(into: Node, other: Node, same_pages: bool = False) -> None:
     into.digest = into.digest if into.digest == other.digest else None
     into.optional, into.repeated = into.optional or other.optional, into.repeated or other.repeated
     into.blocks += other.blocks
+    if len(into.kids) == len(other.kids) < 2:
+        if not into.kids:
+            return
+        if into.kids[0].key == other.kids[0].key:
+            merge(into.kids[0], other.kids[0], same_pages)
+            return
     kids = []
     for a, b in aligned(into.kids, other.kids):
         if a and b:
