@@ -136,6 +136,25 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, none):
     assert language_profiles.learn_profiles(none) == {}
 
 
+def test_long_texts_are_counted_in_slices(monkeypatch):
+    texts = [PROSE, " é  ", "", "x" * 90, *(t for t in TEXTS if t)]
+    whole = [language_profiles.count_grams(text) for text in texts]
+    monkeypatch.setattr(language_profiles, "SLICE", 7)
+    for text, (grams, times) in zip(texts, whole):
+        sliced = language_profiles.count_grams(text)
+        assert sliced[0].tolist() == grams.tolist() and sliced[1].tolist() == times.tolist()
+
+
+def test_stages_read_each_text_once_and_move_it_once(docs):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    languages = plan(language_profiles.with_languages(docs, {"en": [1]}))
+    assert languages.count("MapInArrow") == 1 and "EvalPython" not in languages
+    groups = plan(simhash.without_near_duplicates(docs.coalesce(1)))
+    assert groups.count("Exchange hashpartitioning") <= 2  # the documents, and the keys to keep
+
+
 def test_texts_labelled_unknown_get_a_learned_language(spark):
     rows = [(1, "the of and thing", "en"), (2, "der und nicht auch", "de"), (3, "xyzzy plugh", "und"), (4, "xyzzy plugh", None)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -22,6 +22,9 @@ TRAINING_DOCS = 2000
 # Up to three code points of 21 bits make one n-gram; EDGE stands for a word's ends.
 BITS, EDGE = 21, ord("_")
 
+# Characters counted at once, up to the end of their last word.
+SLICE = 1 << 18
+
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
@@ -36,9 +39,24 @@ def has_letter(text: str | None) -> bool:
 def count_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of one to three letters in a whole text, ascending, and how often each occurs.
 
-    A word's ends count as letters, but no n-gram reaches over them.
+    A word's ends count as letters, but no n-gram reaches over them. So long
+    texts are counted in slices that end between two words.
     """
-    points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
+    text, parts, start = text or "", [], 0
+    while start < len(text) or not parts:
+        end = min(start + SLICE, len(text))
+        while end < len(text) and text[end].isalpha():
+            end += 1
+        parts.append(_count_slice(text[start:end]))
+        start = end
+    if len(parts) == 1:
+        return parts[0]
+    grams, place = np.unique(np.concatenate([grams for grams, _ in parts]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([times for _, times in parts]), len(grams)).astype(np.int64)
+
+
+def _count_slice(text: str) -> tuple[np.ndarray, np.ndarray]:
+    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4").astype(np.int64)
     letter = np.r_[False, _letters()[points], False]
     points = np.where(letter, np.r_[0, points, 0], EDGE)
     kept = letter | np.r_[True, letter[:-1]]  # one edge between two words
@@ -135,12 +153,16 @@ def with_languages(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame
     If no language was learned, ``lang`` stays as it is. All columns stay in
     their order, and repeated rows stay too.
     """
-    importable(docs.sparkSession)
     known = Profiles(profiles)
+    text = docs.columns.index("text")
+    lang = docs.columns.index("lang") if "lang" in docs.columns else None
 
-    @F.pandas_udf("string")
-    def language(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: known.identify(text)[0] if has_letter(text) else None)
-
-    found = language(F.col("text").cast("string"))
-    return docs.withColumn("lang", found).where("lang IS NOT NULL") if profiles else docs.where(found.isNotNull())
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch.column(text).to_pylist()
+        if profiles:
+            found = pa.array([known.identify(t)[0] if has_letter(t) else None for t in texts], pa.string())
+            batch = batch.append_column("lang", found) if lang is None else batch.set_column(lang, "lang", found)
+        return batch.filter(pa.array(map(has_letter, texts), pa.bool_()))
+
+    typed = docs.withColumn("lang", F.col("lang").cast("string") if lang is not None else F.lit(None).cast("string"))
+    return map_arrow(docs, run, typed.schema if profiles else docs.schema)

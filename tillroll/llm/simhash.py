@@ -107,9 +107,13 @@ def without_near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, mo
     """Keep one row of each group: that with the smallest ``doc_id``, or one without an id if none has one.
 
     All columns stay. Different texts with one ``doc_id`` are judged apart.
+    The rows to keep are chosen by hashes; whole documents move once, and
+    repeated rows are told apart where that brings them together.
     """
     groups = near_duplicates(docs, words_each, most_bits)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
-    kept = materialize(groups.groupBy("component").agg(first).select("first.doc_id", "first.text_hash"))
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id")]
+    first = F.min(F.struct("no_id", "id", "text_hash")).alias("first")
+    kept = materialize(groups.select(*keys, "text_hash", "component").groupBy("component").agg(first).select("first.*"))
+    rows = docs.select(*keys, F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    names = ["id", "no_id", "text_hash"]
+    return rows.join(kept, names, "left_semi").dropDuplicates(names).select("row.*")
