@@ -75,15 +75,15 @@ def test_money_rounds_price_and_total_separately(spark):
 
 def test_transaction_ids_have_no_gaps_and_follow_input_order(spark):
     valid = validation.valid_lines(validation.validate_lines(edge_lines(spark)))
-    ids = by_order(ordering.transaction_ids(valid, buckets=3), "transaction_id")
+    ids = by_order(ordering.transaction_ids(valid, partitions=3), "transaction_id")
     assert ids == {0: "TXN_0", 2: "TXN_1", 3: "TXN_2", 4: "TXN_3", 5: "TXN_4", 6: "TXN_5", 10: "TXN_6"}
 
 
 def test_positions_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).selectExpr("id * 7 + (id % 3) AS src_order")
     expected = {r.src_order: i for i, r in enumerate(sorted(df.collect(), key=lambda r: r.src_order))}
-    for parts, buckets in ((1, 1), (7, 5), (13, 40)):
-        got = by_order(ordering.add_positions(df.repartition(parts), "src_order", buckets=buckets), "row_index")
+    for parts, ranges in ((1, 1), (7, 5), (13, 40)):
+        got = by_order(ordering.add_positions(df.repartition(parts), "src_order", partitions=ranges), "row_index")
         assert got == expected
 
 
@@ -110,12 +110,22 @@ def test_rules_run_without_python(spark):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
-def test_line_numbering_uses_a_partitioned_window(spark, scratch_dir):
+def test_positions_follow_several_columns(spark):
+    df = spark.createDataFrame([(g, i) for g in "ba" for i in (3, 1, 2)], "part string, place int").repartition(3)
+    got = {(r.part, r.place): r.row_index for r in ordering.add_positions(df, ("part", "place"), partitions=4).collect()}
+    assert got == {("a", 1): 0, ("a", 2): 1, ("a", 3): 2, ("b", 1): 3, ("b", 2): 4, ("b", 3): 5}
+    assert ordering.add_positions(df.where("false"), "place").count() == 0
+
+
+def test_numbered_facts_are_read_without_a_shuffle_or_sort_of_lines(spark, scratch_dir):
     import os
 
     from tillroll.plans import load
 
     staged = load.stage_lines(spark, edge_lines(spark), os.path.join(scratch_dir, "staged"))
-    plan = star.fact_transactions(validation.valid_lines(staged))._jdf.queryExecution().executedPlan().toString()
-    numbering = [line for line in plan.splitlines() if "row_number()" in line]
-    assert numbering and all("windowspecdefinition(_position_bucket" in line for line in numbering)
+    valid = validation.valid_lines(staged)
+    plan = star.fact_transactions(valid)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(src_order" not in plan and "rangepartitioning" not in plan and "row_number" not in plan
+    # Lines are aggregated by hash; only the one line of each key that is left is sorted.
+    first_step = star.first_attribute(valid, "stock_code", "description")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(src_order" in next(x for x in first_step.splitlines() if "partial_min" in x and "HashAggregate" in x)

@@ -1,13 +1,15 @@
 """Star-schema tables built from validated lines.
 
-Dimensions keep the attributes of each key's first valid line. ``min_by`` on
-``src_order`` is an ordinary aggregate with a partial (map-side) phase, so a
-key that holds a large share of the lines is combined before the shuffle.
-``dropDuplicates`` would keep an arbitrary row and is never used.
+Dimensions keep the attributes of each key's first valid line. Its position is
+found by a hash aggregate that is combined before the shuffle, so a key may
+hold any share of the lines. Its attribute is then fetched from that one line,
+which spares sorting all lines by key as ``min_by`` on text would.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,15 @@ def _load_time(run_ts: Column | None) -> Column:
     return (run_ts if run_ts is not None else F.current_timestamp()).cast("timestamp")
 
 
-def first_attribute(valid: DataFrame, key: str, attribute: str) -> DataFrame:
-    """One row per key with the attribute of its smallest ``src_order`` (null kept)."""
-    first = F.min_by(F.struct(F.col(attribute).alias("v")), F.col("src_order"))
-    return valid.groupBy(key).agg(first.getField("v").alias(attribute))
+def first_attribute(valid: DataFrame, key: str, attribute: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row per key with the attribute of its smallest ``src_order`` (null kept).
+
+    ``within`` names columns whose values are loads of their own, each with its
+    own keys and ``src_order``.
+    """
+    firsts = valid.groupBy(*within, key).agg(F.min("src_order").alias("src_order"))
+    return (valid.select(*within, "src_order", attribute).join(firsts, [*within, "src_order"])
+            .select(*within, key, attribute).dropDuplicates([*within, key]))
 
 
 def dim_customers(valid: DataFrame, run_ts: Column | None = None) -> DataFrame:
@@ -55,6 +62,6 @@ def fact_rows(numbered: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("transaction_date"))
 
 
-def fact_transactions(valid: DataFrame, first_id: int = 0, rows: int | None = None) -> DataFrame:
+def fact_transactions(valid: DataFrame, first_id: int = 0, rows: int | None = None, work: str | None = None) -> DataFrame:
     """One fact row per valid line, numbered TXN_<first_id>... in input order."""
-    return fact_rows(ordering.transaction_ids(valid, first_id, rows=rows))
+    return fact_rows(ordering.transaction_ids(valid, first_id, rows=rows, work=work))

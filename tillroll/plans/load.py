@@ -2,9 +2,9 @@
 
 Every load validates the input once and writes the result as a staging
 Parquet table in the shared work folder. That cuts lineage: the quarantine,
-both dimensions, the id numbering (three passes) and the fact all read the
-staged table instead of re-running the rules, and a lost executor re-reads
-staged files instead of recomputing upstream work.
+both dimensions, the id numbering and the fact all read the staged table
+instead of re-running the rules, and a lost executor re-reads staged files
+instead of recomputing upstream work. What a load stages goes when it ends.
 
 Write order follows the warehouse's foreign keys: quarantine first (so a
 failed load can be diagnosed), then dimensions, then the fact. Parquet has
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports, star, validation
-from tillroll.session import new_work_dir
+from tillroll.session import stored, work_area
 from tillroll.sinks.warehouse import SCHEMAS, TABLES, Warehouse
 
 STAGED_COLUMNS = ("src_order", "error", "violations", "line_total", "raw") + tuple(
@@ -38,8 +38,8 @@ def _ts_literal(ts: dt.datetime) -> Column:
 
 
 def stage_lines(spark: SparkSession, lines: DataFrame, stage_path: str,
-                rules: Sequence[validation.FieldRule] = ()) -> DataFrame:
-    """Validate every line once and write the result to ``stage_path``.
+                rules: Sequence[validation.FieldRule] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Validate every line once and write the result, with the columns in ``keep``, to ``stage_path``.
 
     Besides cutting lineage, the written table is an optimization boundary:
     a filter on ``error`` over the live rule expressions would be pushed
@@ -49,7 +49,7 @@ def stage_lines(spark: SparkSession, lines: DataFrame, stage_path: str,
     # Raw values are only needed for the quarantine payload of rejected lines.
     columns = [F.when(~validation.is_valid(), F.col("raw")).alias("raw") if c == "raw" else F.col(c)
                for c in STAGED_COLUMNS]
-    validated.select(*columns).write.mode("overwrite").parquet(stage_path)
+    validated.select(*keep, *columns).write.mode("overwrite").parquet(stage_path)
     return spark.read.parquet(stage_path)
 
 
@@ -76,26 +76,33 @@ def run_etl(spark: SparkSession, lines: DataFrame, warehouse: Warehouse,
     were. Returns one row per output with the rows it now holds.
     """
     validation.prepare_raw(lines)
-    run_ts = run_ts or load_time()
-    staged = stage_lines(spark, lines, new_work_dir(spark, "stage"), rules)
+    with work_area(spark, "load") as work:
+        staged = stage_lines(spark, lines, f"{work}/lines", rules)
+        written = write_load(staged, warehouse, run_ts or load_time(), work, truncate_first)
+    return _outputs(spark, written)
+
+
+def write_load(staged: DataFrame, warehouse: Warehouse, run_ts: dt.datetime, work: str, truncate_first: bool = False) -> dict[str, int]:
+    """Replace the quarantine and, if a line is valid, the tables with those of staged lines; count what each holds."""
     warehouse.write_quarantine(validation.quarantine_records(staged))
     valid = validation.valid_lines(staged)
     # One pass over the staged table counts both outputs; the quarantine is
     # not parsed again.
     totals = staged.agg(F.count_if(validation.is_valid()).alias("valid"),
                         F.count_if(~validation.is_valid()).alias("rejected")).collect()[0]
-    written = {"quarantine": totals["rejected"]}
     if totals["valid"] == 0:
-        written.update({name: 0 for name in TABLES})
-    else:
-        if truncate_first:
-            for name in TABLES:
-                warehouse.write(name, spark.createDataFrame([], SCHEMAS[name]), "overwrite")
-        customers, products = build_dimensions(valid, run_ts)
-        warehouse.write("dim_customers", customers, "overwrite")
-        warehouse.write("dim_products", products, "overwrite")
-        warehouse.write("fact_transactions", star.fact_transactions(valid, rows=totals["valid"]), "overwrite")
-        written.update(_counts(warehouse))
+        return {"quarantine": totals["rejected"], **{name: 0 for name in TABLES}}
+    if truncate_first:
+        for name in TABLES:
+            warehouse.write(name, warehouse.spark.createDataFrame([], SCHEMAS[name]), "overwrite")
+    customers, products = build_dimensions(valid, run_ts)
+    warehouse.write("dim_customers", customers, "overwrite")
+    warehouse.write("dim_products", products, "overwrite")
+    warehouse.write("fact_transactions", star.fact_transactions(valid, rows=totals["valid"], work=work), "overwrite")
+    return {"quarantine": totals["rejected"], **_counts(warehouse)}
+
+
+def _outputs(spark: SparkSession, written: dict[str, int]) -> DataFrame:
     order = ("dim_customers", "dim_products", "fact_transactions", "quarantine")
     return _rows(spark, [(n, int(written[n])) for n in order], "output_name string, rows_written bigint")
 
@@ -115,25 +122,24 @@ def append_table(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) ->
     """Append a newly built load (ids from TXN_0) to the tables, dimensions first."""
     warehouse.create()
     before = _counts(warehouse)
-    staged = stage_lines(spark, lines, new_work_dir(spark, "stage"))
-    valid = validation.valid_lines(staged)
-    customers, products = build_dimensions(valid, load_time())
-    new = {"dim_customers": customers, "dim_products": products,
-           "fact_transactions": star.fact_transactions(valid)}
     appended = {}
-    for name in TABLES:
-        frame = new[name]
-        warehouse.write(name, frame, "append")
-        appended[name] = warehouse.count(name) - before[name]
+    with work_area(spark, "append") as work:
+        valid = validation.valid_lines(stage_lines(spark, lines, f"{work}/lines"))
+        customers, products = build_dimensions(valid, load_time())
+        new = {"dim_customers": customers, "dim_products": products, "fact_transactions": star.fact_transactions(valid, work=work)}
+        for name in TABLES:
+            warehouse.write(name, new[name], "append")
+            appended[name] = warehouse.count(name) - before[name]
     return _rows(spark, [(n, before[n], appended[n], before[n] + appended[n]) for n in TABLES],
                  "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
 
 
-LEDGER, LEDGER_SCHEMA = "_loaded_files", "file_name string, load int"
+# A finished load has one row with its number and the transaction number that follows it, and one for each of its files.
+LEDGER, LEDGER_SCHEMA = "_loaded_files", "file_name string, load int, next_id long"
 
 
 def _ledger(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """The files of all finished loads; a load without named files has one null."""
+    """The files and numbers of all finished loads."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(warehouse.path(LEDGER))
     except AnalysisException:
@@ -156,12 +162,12 @@ def new_dimension_rows(valid: DataFrame, stored: DataFrame, key: str, attribute:
             .withColumn("created_at", _ts_literal(run_ts)))
 
 
-def finish_load(lines: DataFrame, warehouse: Warehouse, number: int) -> None:
-    """Record a load and its files in the ledger, in one write."""
+def finish_load(lines: DataFrame, warehouse: Warehouse, number: int, next_id: int) -> None:
+    """Record a load, its files and the next free transaction number in the ledger, in one write."""
     spark = lines.sparkSession
-    done = spark.createDataFrame([(None, number)], LEDGER_SCHEMA)
+    done = spark.createDataFrame([(None, number, next_id)], LEDGER_SCHEMA)
     if "file_name" in lines.columns:
-        done = done.unionByName(lines.select("file_name", F.lit(number).alias("load")).distinct())
+        done = done.unionByName(lines.select("file_name", F.lit(number).alias("load")).distinct(), allowMissingColumns=True)
     done.write.mode("append").parquet(warehouse.path(LEDGER))
 
 
@@ -174,32 +180,36 @@ def incremental_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
     A load is finished once its number is in the ledger. One that stopped
     before leaves its number free: the next load takes it, drops what the
     stopped one had written to the fact table, and writes its own rows there.
+    The ledger also keeps the next transaction number, so stored ids are read
+    only by the first load into a warehouse that was filled otherwise.
     """
     warehouse.create()
     ledger = _ledger(spark, warehouse)
-    number = (ledger.agg(F.max("load")).first()[0] or 0) + 1
+    last = ledger.agg(F.max("load").alias("load"), F.max("next_id").alias("next_id")).first()
+    number = (last["load"] or 0) + 1
     warehouse.write_load("fact_transactions", spark.createDataFrame([], SCHEMAS["fact_transactions"]), number)
     before = _counts(warehouse)
     if "file_name" in lines.columns:
         lines = lines.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
-    staged = stage_lines(spark, lines, new_work_dir(spark, "stage"))
-    rejects = validation.quarantine_records(staged)
-    warehouse.write_quarantine(rejects)
-    valid = validation.valid_lines(staged)
-    run_ts = load_time()
-    first_id = next_transaction_number(warehouse.read("fact_transactions"))
-    # Both key sets are computed before anything is appended.
-    customers = new_dimension_rows(valid, warehouse.read("dim_customers"), "customer_id", "country", run_ts)
-    products = new_dimension_rows(valid, warehouse.read("dim_products"), "stock_code", "description", run_ts)
-    customers_path, products_path = new_work_dir(spark, "new-customers"), new_work_dir(spark, "new-products")
-    customers.write.parquet(customers_path)
-    products.write.parquet(products_path)
-    warehouse.write("dim_customers", spark.read.parquet(customers_path), "append")
-    warehouse.write("dim_products", spark.read.parquet(products_path), "append")
-    warehouse.write_load("fact_transactions", star.fact_transactions(valid, first_id), number)
-    finish_load(lines, warehouse, number)
-    after = _counts(warehouse)
-    quarantined = staged.where(~validation.is_valid()).count()
+    first_id = last["next_id"]
+    if first_id is None:
+        first_id = next_transaction_number(warehouse.read("fact_transactions"))
+    with work_area(spark, "incremental") as work:
+        staged = stage_lines(spark, lines, f"{work}/lines")
+        warehouse.write_quarantine(validation.quarantine_records(staged))
+        valid = validation.valid_lines(staged)
+        run_ts = load_time()
+        # Both key sets are computed before anything is appended.
+        customers = stored(new_dimension_rows(valid, warehouse.read("dim_customers"), "customer_id", "country", run_ts),
+                           f"{work}/customers")
+        products = stored(new_dimension_rows(valid, warehouse.read("dim_products"), "stock_code", "description", run_ts),
+                          f"{work}/products")
+        warehouse.write("dim_customers", customers, "append")
+        warehouse.write("dim_products", products, "append")
+        warehouse.write_load("fact_transactions", star.fact_transactions(valid, first_id, work=work), number)
+        after = _counts(warehouse)
+        finish_load(lines, warehouse, number, first_id + after["fact_transactions"] - before["fact_transactions"])
+        quarantined = staged.where(~validation.is_valid()).count()
     rows = [(n, before[n], after[n] - before[n], after[n]) for n in TABLES]
     rows.append(("quarantine", 0, quarantined, quarantined))
     return _rows(spark, rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
@@ -282,5 +292,4 @@ def restartable_load(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
              lambda: warehouse.write("fact_transactions", star.fact_transactions(valid), "overwrite"))
     written = {name: (warehouse.count(name) if has_valid else 0) for name in TABLES}
     written["quarantine"] = warehouse.read_quarantine().count()
-    order = ("dim_customers", "dim_products", "fact_transactions", "quarantine")
-    return _rows(spark, [(n, int(written[n])) for n in order], "output_name string, rows_written bigint")
+    return _outputs(spark, written)

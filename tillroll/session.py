@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps are read and written in
 # UTC, and ANSI mode stays on so that only explicit try_* casts may fail softly.
@@ -52,6 +54,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def work_area(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for what one load stages; it goes when the load ends, also by an error."""
+    folder = new_work_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame as Parquet and read it back, so that later passes read only the columns they need."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Cut lineage by a reliable checkpoint in the shared work folder.
 
