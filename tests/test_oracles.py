@@ -55,6 +55,8 @@ CASES = {
     "sanitize_values": (jobs.sanitize_values, W.SANITIZE_VALUES_SQL, ()),
     "run_etl": (jobs.run_etl, L.LOAD_OUTPUTS_SQL, ()),
     "metrics_from_raw": (jobs.metrics_from_raw, L.METRICS_FROM_RAW_SQL, ()),
+    "strict_load": (jobs.strict_load, L.STRICT_LOAD_SQL, ()),
+    "publish_warehouse": (jobs.publish_warehouse, W.PUBLISHED_METRICS_SQL, ()),
     "full_refresh": (jobs.full_refresh, L.FULL_REFRESH_SQL, ()),
     "append_table": (jobs.append_table, L.APPEND_TABLE_SQL, ()),
     "incremental_load": (jobs.incremental_load, L.INCREMENTAL_LOAD_SQL, ()),

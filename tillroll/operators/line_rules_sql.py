@@ -260,6 +260,20 @@ built AS (
 )"""
 
 
+# Every file with the reason it is stopped for, if any; the lines of the others are loaded or rejected.
+STRICT_LOAD_SQL = _with("""
+SELECT file_name, CASE WHEN reason IS NULL THEN 'loaded' ELSE 'stopped' END AS status, reason, lines,
+       CASE WHEN reason IS NULL THEN good ELSE 0 END AS loaded_lines,
+       CASE WHEN reason IS NULL THEN lines - good ELSE 0 END AS rejected_lines
+FROM (
+    SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE error = '') AS good,
+           CASE WHEN bool_or(list_contains(string_split(error, ';'), 'InvoiceDate:not_timestamp')) THEN 'bad_date'
+                WHEN bool_or(error <> '' AND regexp_replace(error, '[A-Za-z]+:(too_long|out_of_range);?', '', 'g') = '') THEN 'does_not_fit'
+                WHEN count(*) FILTER (WHERE error = '') = 0 THEN 'no_valid_line' END AS reason
+    FROM judged JOIN (SELECT src_order, file_name FROM invoice_lines) USING (src_order)
+    GROUP BY file_name
+)""")
+
 FULL_REFRESH_SQL = f"WITH {VALIDATED_LINES_CTE},{_stored_counts()}" + """
 SELECT s.table_name, s.n AS rows_before,
        CASE WHEN (SELECT count(*) FROM valid) > 0 THEN b.n ELSE s.n END AS rows_after

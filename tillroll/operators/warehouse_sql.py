@@ -168,6 +168,9 @@ SELECT format('{{:,}}', total_records_processed) AS total_records_processed,
        format('{{:,}}', total_items_sold) AS total_items_sold
 FROM ({LOAD_METRICS_SQL}) m"""
 
+# The same figures where no quarantine was written.
+PUBLISHED_METRICS_SQL = f"WITH rejected_lines AS (SELECT 1 WHERE false) SELECT * FROM ({LOAD_METRICS_SQL}) AS metrics"
+
 SANITIZE_VALUES_SQL = """
 SELECT transaction_id, invoice_no, customer_id, stock_code, quantity,
        CAST(unit_price AS DOUBLE) AS unit_price, CAST(total_amount AS DOUBLE) AS total_amount,

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import customers, deliveries, dimensions, ordering, quality, reports, star, validation
 from tillroll.plans import load
+from tillroll.plans import strict_load as strict
 from tillroll.plans import sql_reports as sql_text_reports
 from tillroll.session import materialize, new_work_dir
-from tillroll.sinks import clustered, json_export
+from tillroll.sinks import catalog, clustered, json_export
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import quarantine
 from tillroll.sources import tables as T
@@ -280,6 +281,16 @@ def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.run_etl(spark, _lines(spark, tables_dir), _fresh_warehouse(spark))
 
 
+def strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return strict.strict_load(spark, _lines(spark, tables_dir), _fresh_warehouse(spark))
+
+
+def publish_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the stored tables as named tables, whose files live in the SQL warehouse folder."""
+    named = Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published-{catalog.DATABASE}")
+    return catalog.publish_warehouse(named, T.stored_warehouse(spark, tables_dir))
+
+
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.full_refresh(spark, _lines(spark, tables_dir), _stored_copy(spark, tables_dir))
 
