@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import json
 import os
 import zipfile
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -38,6 +40,50 @@ def test_csv_by_header_name(spark, scratch_dir):
     assert rows[1].Country == " Spain "                     # outer blanks kept
 
 
+def test_one_csv_is_read_by_many_tasks(spark, scratch_dir, monkeypatch):
+    """Made-up records with line ends, commas and quotes inside fields, cut into splits and chunks at any place."""
+    random, bits = Random(7), ["a", ",", "\n", "\r\n", '""', " ", "é"]
+    lines = []
+    for i in range(4000):
+        inner = "".join(random.choice(bits) for _ in range(random.randint(0, 9)))
+        lines.append(f'{i},A,"{inner}",5" wide,2021-01-01,1.5,,UK' + random.choice(["\n", "\r\n", "\n\n"]))
+    lines.append('4000,B,"' + "long\n" * 3000 + '",1,2021-01-01,1.5,7,UK')
+    text = ",".join(HEADER) + "\n" + "".join(lines)
+    path = os.path.join(scratch_dir, "a b+c%20", "big.csv")
+    write(path, b"\xef\xbb\xbf" + text.encode("utf-8"))
+    write(os.path.join(scratch_dir, "a b+c%20", "bad.csv"), ",".join(HEADER).encode() + b"\n\xff\xfe,A\n")
+    monkeypatch.setattr(csv_files, "CHUNK_CHARS", 3000)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+    try:
+        assert csv_files.file_lines(spark, scratch_dir, "big*").select("block").distinct().count() > 5
+        found = sorted(csv_files.read_csv(spark, scratch_dir).collect(), key=lambda r: r.record_index)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    expected = [record for record in csv.reader(io.StringIO(text, newline="")) if record][1:]
+    assert [r.record_index for r in found] == list(range(4001))
+    assert [[r[f] or "" for f in HEADER] for r in found] == expected
+    assert {r.path.split(":", 1)[1].lstrip("/") for r in found} == {path.lstrip("/")}
+
+
+def test_a_workbook_that_breaks_off_is_withdrawn(spark, scratch_dir):
+    whole = _workbook([HEADER, ["1", "A", "Mug", 1, 40513.5, 1.0, 5, "UK"], ["2", "B", "Cup", 1, 40513.5, 1.0, 5, "UK"]])
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as book, zipfile.ZipFile(out, "w") as broken:
+        for name in book.namelist():
+            data = book.read(name)
+            broken.writestr(name, data[:data.index(b'<row r="3"')] + b"<row><c" if name.endswith("sheet1.xml") else data)
+    write(os.path.join(scratch_dir, "x", "whole", "Online Retail.xlsx"), whole)
+    write(os.path.join(scratch_dir, "x", "broken", "Online Retail.xlsx"), out.getvalue())
+    write(os.path.join(scratch_dir, "x", "empty", "online_retail.csv"), b"\n")
+    found = workbooks.read_workbooks(spark, os.path.join(scratch_dir, "x"), landing.WORKBOOK_NAMES).collect()
+    assert [(r.path.split("/")[-2], r.InvoiceNo) for r in sorted(found, key=lambda r: r.record_index)] == [("whole", "1"), ("whole", "2")]
+    read = landing.read_raw(spark, os.path.join(scratch_dir, "x"))
+    assert {r.drop_name for r in read.lines.collect()} == {"whole"}
+    problems = {r.drop_name: r.problem for r in read.folders.collect()}
+    assert problems["whole"] is None and all(problems[d].startswith("missing columns: InvoiceNo") for d in ("broken", "empty"))
+
+
 def _workbook(rows, date_cells=()):
     """A minimal made-up XLSX: shared strings, numbers and a date style."""
     strings, sheet_rows = [], []

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lines import EXPECTED_ERRORS, SCHEMA, edge_lines
 from tillroll.plans import landing_load, load
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.session import work_root
+from tillroll.sinks.warehouse import SCHEMAS, Warehouse
+from tillroll.sources.quarantine import read_quarantine
 from tillroll.streaming import lines as streams
 
 VALID = sorted(k for k, v in EXPECTED_ERRORS.items() if v == "")
@@ -37,6 +39,8 @@ def test_run_etl_puts_every_line_in_one_output(spark, scratch_dir):
     load.run_etl(spark, edge_lines(spark), warehouse)
     assert table_rows(warehouse, "fact_transactions") == first      # reload repeats exactly
     assert table_rows(warehouse, "dim_customers") != []
+    shared = work_root(spark)
+    assert not [f for f in (os.listdir(shared) if os.path.isdir(shared) else []) if f.startswith("load-")]   # nothing staged is left
 
 
 def test_missing_required_column_fails_before_any_write(spark, scratch_dir):
@@ -134,7 +138,8 @@ def test_restart_after_stop_matches_one_run(spark, scratch_dir):
 def test_per_folder_loads_number_each_folder_from_zero(spark, scratch_dir):
     root = os.path.join(scratch_dir, "landing")
     header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
-    folders = {"d1": header + "1,A,Mug,1,2021-01-01 10:00:00,1.00,5,UK\n1,B,Cup,-1,2021-01-01 10:00:00,1,5,UK\n"
+    folders = {"d3": header + "4,A,Mug,1,2021-01-01 10:00:00,1.00,5,UK\n",
+               "d1": header + "1,A,Mug,1,2021-01-01 10:00:00,1.00,5,UK\n1,B,Cup,-1,2021-01-01 10:00:00,1,5,UK\n"
                      "2,A,Mug,2,2021-01-02 10:00:00,1.50,6,UK\n",
                "d2": header + "3,C,Pot,0,2021-01-03 10:00:00,1,7,UK\n"}
     for name, text in folders.items():
@@ -146,24 +151,55 @@ def test_per_folder_loads_number_each_folder_from_zero(spark, scratch_dir):
     assert (report["d1"].status, report["d1"].valid_lines, report["d1"].rejected_lines) == ("loaded", 2, 1)
     assert (report["d2"].status, report["d2"].lines) == ("empty", 1)
     fact = spark.read.parquet(os.path.join(wh, "fact_transactions")).collect()
-    assert sorted((r.drop_name, r.transaction_id) for r in fact) == [("d1", "TXN_0"), ("d1", "TXN_1")]
+    assert sorted((r.drop_name, r.transaction_id) for r in fact) == [("d1", "TXN_0"), ("d1", "TXN_1"), ("d3", "TXN_0")]
+    rejects = {d: read_quarantine(spark, f"{wh}/quarantine/drop_name={d}").count() for d in folders}
+    assert rejects == {"d1": 1, "d2": 1, "d3": 0}                      # a folder without rejects has an empty quarantine
 
 
-def test_streaming_load_equals_batch_fact(spark, scratch_dir):
+@pytest.fixture
+def landed_lines(spark, scratch_dir):
+    """The edge lines as three files, which a stream takes one by one in their order."""
     source = os.path.join(scratch_dir, "source")
-    lines = edge_lines(spark)
     for i, (lo, hi) in enumerate(((0, 5), (5, 9), (9, 17))):
-        lines.where((F.col("src_order") >= lo) & (F.col("src_order") < hi)).coalesce(1) \
-            .write.parquet(os.path.join(source, f"batch={i}"))
         path = os.path.join(source, f"batch={i}")
+        edge_lines(spark).where((F.col("src_order") >= lo) & (F.col("src_order") < hi)).coalesce(1).write.parquet(path)
         for f in os.listdir(path):
             os.utime(os.path.join(path, f), (1_700_000_000 + i, 1_700_000_000 + i))
+    return lambda: (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1)
+                    .option("recursiveFileLookup", "true").parquet(source))
+
+
+def stream_tables(spark, root):
+    load_ = streams.StreamLoad(spark, root)
+    dims = [sorted(tuple(r)[:2] for r in load_.read(name, SCHEMAS[name]).collect()) for name in ("dim_customers", "dim_products")]
+    return sorted(map(tuple, load_.fact().collect()), key=repr), dims, sorted(map(tuple, load_.quarantine().collect()))
+
+
+def test_streaming_load_equals_one_batch_load(spark, scratch_dir, landed_lines):
     root = os.path.join(scratch_dir, "stream")
-    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1) \
-        .option("recursiveFileLookup", "true").parquet(source)
-    streams.stream_load_lines(stream, root, os.path.join(root, "_cp")).awaitTermination()
-    got = sorted(map(tuple, streams.StreamLoad(spark, root).fact().collect()), key=repr)
+    streams.stream_load_lines(landed_lines(), root, os.path.join(root, "_cp")).awaitTermination()
     batch = Warehouse(spark, os.path.join(scratch_dir, "batch"))
-    load.run_etl(spark, lines, batch)
-    assert got == table_rows(batch, "fact_transactions")
-    assert streams.StreamLoad(spark, root).quarantine().count() == len(EXPECTED_ERRORS) - len(VALID)
+    load.run_etl(spark, edge_lines(spark), batch)
+    fact, dims, rejects = stream_tables(spark, root)
+    assert fact == table_rows(batch, "fact_transactions")
+    assert dims == [sorted(tuple(r)[:2] for r in batch.read(name).collect()) for name in ("dim_customers", "dim_products")]
+    assert rejects == sorted(map(tuple, batch.read_quarantine().collect())) and len(rejects) == len(EXPECTED_ERRORS) - len(VALID)
+
+
+@pytest.mark.parametrize("stopped_at", ["dim_products", "fact_transactions", "_ledger"])
+def test_a_stream_stopped_inside_a_batch_replays_it_whole(spark, scratch_dir, landed_lines, monkeypatch, stopped_at):
+    root, once = os.path.join(scratch_dir, "stopped"), os.path.join(scratch_dir, "once")
+    write = streams.StreamLoad._write
+
+    def stop(self, df, name, epoch):
+        if name == stopped_at and epoch == 1:
+            raise RuntimeError("stopped")
+        write(self, df, name, epoch)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(streams.StreamLoad, "_write", stop)
+        with pytest.raises(Exception, match="stopped"):
+            streams.stream_load_lines(landed_lines(), root, os.path.join(root, "_cp")).awaitTermination()
+    streams.stream_load_lines(landed_lines(), root, os.path.join(root, "_cp")).awaitTermination()
+    streams.stream_load_lines(landed_lines(), once, os.path.join(once, "_cp")).awaitTermination()
+    assert stream_tables(spark, root) == stream_tables(spark, once)

@@ -59,12 +59,11 @@ SELECT 'fact_transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count
 UNION ALL SELECT 'dim_customers', CAST(count(*) AS BIGINT) FROM warehouse_customers
 UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM warehouse_products"""
 
-NULL_AUDIT_SQL = """
-SELECT table_name, count(*) AS total_rows, count(*) - count(key) AS nulls
-FROM (SELECT 'fact_transactions' AS table_name, transaction_id AS key FROM warehouse_transactions
-      UNION ALL SELECT 'dim_customers', customer_id FROM warehouse_customers
-      UNION ALL SELECT 'dim_products', stock_code FROM warehouse_products) AS keys
-GROUP BY table_name"""
+NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS total_rows, nullif(count(*), 0) - count({key}) AS nulls FROM {table}"
+    for name, key, table in (("fact_transactions", "transaction_id", "warehouse_transactions"),
+                             ("dim_customers", "customer_id", "warehouse_customers"),
+                             ("dim_products", "stock_code", "warehouse_products")))
 
 _COLUMNS = {
     "warehouse_transactions": ("transaction_id", "invoice_no", "customer_id", "stock_code", "quantity",

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from tillroll.operators.reports import folded
 from tillroll.sinks.json_export import json_records
 
-# Each month's revenue next to the one listed before it.
+# Each month's revenue next to that of the month listed before it.
 MONTHLY_REVENUE_GROWTH_SQL = """
 WITH months AS (
-    SELECT date_format(transaction_date, 'yyyy-MM') AS month, sum(total_amount) AS revenue
+    SELECT date_format(transaction_date, 'yyyy-MM') AS month, cast(sum(total_amount) AS decimal(20, 2)) AS monthly_revenue
     FROM fact_transactions GROUP BY month
 ), neighbours AS (
-    SELECT month, cast(revenue AS decimal(20, 2)) AS monthly_revenue,
-           cast(any_value(revenue) OVER before AS decimal(20, 2)) AS prev_month_revenue
-    FROM months WINDOW before AS (ORDER BY month ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING)
+    SELECT month, monthly_revenue, lag(monthly_revenue) OVER (ORDER BY month) AS prev_month_revenue FROM months
 )
 SELECT *, round(100 * try_divide(double(monthly_revenue - prev_month_revenue), double(prev_month_revenue)), 6)
               AS growth_pct
@@ -52,15 +50,12 @@ GROUP BY same_text
 ORDER BY revenue DESC, description NULLS LAST LIMIT 10
 """
 
-# The three key columns, stacked and then counted together.
+# How many rows of each table lack their key; unknown for a table without rows.
 NULL_AUDIT_SQL = """
-SELECT table_name, count(*) AS total_rows, count_if(key IS NULL) AS nulls
-FROM (
-    SELECT 'fact_transactions' AS table_name, transaction_id AS key FROM fact_transactions
-    UNION ALL SELECT 'dim_customers', customer_id FROM dim_customers
-    UNION ALL SELECT 'dim_products', stock_code FROM dim_products
-) AS keys
-GROUP BY table_name
+SELECT 'fact_transactions' AS table_name, count(*) AS total_rows, nullif(count(*), 0) - count(transaction_id) AS nulls
+FROM fact_transactions
+UNION ALL SELECT 'dim_customers', count(*), nullif(count(*), 0) - count(customer_id) FROM dim_customers
+UNION ALL SELECT 'dim_products', count(*), nullif(count(*), 0) - count(stock_code) FROM dim_products
 """
 
 REPORTS = {

@@ -3,9 +3,9 @@
 ``stream_load_lines`` validates each micro-batch and appends its facts,
 rejects and first-seen dimension rows. Exactly-once comes from idempotent
 writes: every output of batch ``e`` goes to its own ``epoch=e`` partition
-folder, overwritten if the batch is replayed after a failure, and the id
-offset of batch ``e`` is the number of valid lines recorded for batches
-before ``e`` in a small ledger. A restart with the same checkpoint resumes
+folder, overwritten if the batch is replayed after a failure, and each batch
+leaves the next free transaction number to the one after it, so a batch never
+reads the facts or rejects of earlier ones. A restart with the same checkpoint resumes
 after the last committed batch; a replayed batch rewrites the same rows.
 
 ``stream_monthly_revenue`` and ``stream_error_counts`` are running
@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money as M
-from tillroll.operators import ordering, star, validation
+from tillroll.operators import star, validation
 from tillroll.operators.reports import month_of
 from tillroll.plans.load import _ts_literal, load_time, stage_lines
+from tillroll.session import work_area
 from tillroll.sinks.warehouse import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA, conform
 from tillroll.sources.quarantine import QUARANTINE_SCHEMA, read_quarantine, write_quarantine
 
@@ -59,28 +60,32 @@ class StreamLoad:
     def _write(self, df: DataFrame, name: str, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/epoch={epoch}")
 
+    def next_id(self, epoch: int) -> int:
+        """The transaction number with which a batch begins, as the batch before it left it."""
+        if epoch == 0:
+            return 0
+        return self.spark.read.schema("next_id bigint").parquet(f"{self.path('_ledger')}/epoch={epoch - 1}").first()["next_id"]
+
     def process(self, batch: DataFrame, epoch: int) -> None:
         """Load one micro-batch; safe to run again for the same epoch."""
-        spark = self.spark
-        staged = stage_lines(spark, batch, f"{self.path('_staged')}/epoch={epoch}")
-        write_quarantine(validation.quarantine_records(staged), f"{self.path('quarantine')}/epoch={epoch}")
-
-        valid = validation.valid_lines(staged)
-        run_ts = _ts_literal(load_time())
-        for name, key, attribute, schema in (
-                ("dim_customers", "customer_id", "country", CUSTOMER_SCHEMA),
-                ("dim_products", "stock_code", "description", PRODUCT_SCHEMA)):
-            seen = self._before(name, schema, epoch).select(key).distinct()
-            added = (star.first_attribute(valid, key, attribute).join(seen, key, "left_anti")
-                     .withColumn("created_at", run_ts))
-            self._write(added.select(*conform(schema)), name, epoch)
-
-        offset = self._before("_ledger", "valid_lines bigint", epoch) \
-            .agg(F.coalesce(F.sum("valid_lines"), F.lit(0)).alias("n")).collect()[0]["n"]
-        fact = star.fact_rows(ordering.transaction_ids(valid, int(offset)))
-        self._write(fact.select(*conform(FACT_SCHEMA)), "fact_transactions", epoch)
-        count = spark.read.parquet(f"{self.path('fact_transactions')}/epoch={epoch}").count()
-        self._write(spark.createDataFrame([(count,)], "valid_lines bigint"), "_ledger", epoch)
+        with work_area(self.spark, "stream-batch") as work:
+            staged = stage_lines(self.spark, batch, f"{work}/lines")
+            write_quarantine(validation.quarantine_records(staged), f"{self.path('quarantine')}/epoch={epoch}")
+
+            valid = validation.valid_lines(staged)
+            run_ts = _ts_literal(load_time())
+            for name, key, attribute, schema in (
+                    ("dim_customers", "customer_id", "country", CUSTOMER_SCHEMA),
+                    ("dim_products", "stock_code", "description", PRODUCT_SCHEMA)):
+                seen = self._before(name, schema, epoch).select(key).distinct()
+                added = (star.first_attribute(valid, key, attribute).join(seen, key, "left_anti")
+                         .withColumn("created_at", run_ts))
+                self._write(added.select(*conform(schema)), name, epoch)
+
+            first_id, rows = self.next_id(epoch), valid.count()
+            fact = star.fact_transactions(valid, first_id, rows=rows, work=work)
+            self._write(fact.select(*conform(FACT_SCHEMA)), "fact_transactions", epoch)
+            self._write(self.spark.createDataFrame([(first_id + rows,)], "next_id bigint"), "_ledger", epoch)
 
     def fact(self) -> DataFrame:
         return self.read("fact_transactions", FACT_SCHEMA).select(*conform(FACT_SCHEMA))
