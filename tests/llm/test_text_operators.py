@@ -83,6 +83,25 @@ def test_simhash_groups_equal_all_pairs(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("most_bits", [0, 4, 5])
+def test_fingerprints_some_bits_apart_are_linked(docs, monkeypatch, most_bits):
+    """Made-up fingerprints at every distance from 1 to 7 bits, in either half or both."""
+    random = np.random.default_rng(2)
+    prints, node = {}, 0
+    for distance in range(1, 8):
+        for _ in range(12):
+            base = int(random.integers(-2**63, 2**63)) & (1 << 64) - 1
+            flips = sum(1 << int(bit) for bit in random.permutation(64)[:distance])
+            for bits in (base, base ^ flips):
+                prints[node] = bits
+                node += 1
+    rows = [(i, i, bits - (1 << 64) if bits >> 63 else bits) for i, bits in prints.items()]
+    made = docs.sparkSession.createDataFrame(rows, "doc_id long, text_hash long, bits long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda *_: made)
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs, most_bits=most_bits).collect()}
+    assert found == {i: i - i % 2 if (prints[i] ^ prints[i - i % 2]).bit_count() <= most_bits else i for i in prints}
+
+
 def test_secrets_equal_plain_patterns_and_examples_are_told_apart(spark, docs, none):
     found = {r.doc_id: r.spans for r in secret_scan.find_secrets(docs).collect()}
     for i, text in enumerate(TEXTS):
@@ -109,7 +128,7 @@ def test_a_credential_of_few_owners_is_live_in_any_number_of_documents(spark):
     texts = {r.doc_id: r.text for r in secret_scan.remove_live_secrets(repeated).collect()}
     assert texts == {i: f"note {i} token={secret_scan.MASK}" if i < 30 else secret_scan.MASK for i in range(60)}
     spans = secret_scan.find_secrets(repeated).where("doc_id >= 30").collect()
-    assert [[(s.kind, s.live) for s in r.spans] for r in spans] == [[("issued", True)]] * 30
+    assert [[(s.kind, s.live, s.owners, s.repositories) for s in r.spans] for r in spans] == [[("issued", True, 1, 30)]] * 30
 
 
 def test_a_credential_inside_another_leaves_no_rest(spark):
@@ -207,11 +226,32 @@ def test_shards_fit_and_keep_every_row(spark, none, tmp_path):
     rows += [(1000, "long " * 1000,) + (None,) * 4, (1001, None) + (None,) * 4]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     extendible_shards.write_shards(docs, f"{tmp_path}/shards", most_bytes=2000)
-    found = extendible_shards.read_shards(spark, f"{tmp_path}/shards")
+    found = extendible_shards.read_shards(spark, f"{tmp_path}/shards", docs.schema)
     assert found.count() == len(rows)
     sizes = found.groupBy("shard").agg(F.sum(F.length("text")).alias("bytes"), F.count("*").alias("rows")).collect()
     assert all((r.bytes or 0) <= 2000 or r.rows == 1 for r in sizes)
-    assert extendible_shards.assign_shards(none).count() == 0
+    extendible_shards.write_shards(none, f"{tmp_path}/none")
+    assert extendible_shards.read_shards(spark, f"{tmp_path}/none", none.schema).columns == [*none.columns, "shard"]
+    assert extendible_shards.read_shards(spark, f"{tmp_path}/none", none.schema).count() == 0
+
+
+def test_only_shards_that_are_too_large_split(spark):
+    """The directory against one that splits bucket by bucket; columns named like the operator's own stay."""
+    rows = [(i, "x" * (i * 37 % 400), f"{i}", i, None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _hash string, _bytes long, _bucket string").repartition(3)
+    hashes = {r.doc_id: (r.bits, len(r.text)) for r in
+              docs.select("doc_id", "text", F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0").alias("bits")).collect()}
+    expected, waiting = {}, [""]
+    while waiting:
+        prefix = waiting.pop()
+        inside = {i: size for i, (bits, size) in hashes.items() if bits.startswith(prefix)}
+        if sum(inside.values()) <= 5000:
+            expected |= {i: f"s{prefix}" for i in inside}
+        else:
+            waiting += [prefix + "0", prefix + "1"]
+    found = extendible_shards.assign_shards(docs, most_bytes=5000).collect()
+    assert {r.doc_id: r.shard for r in found} == expected
+    assert sorted(tuple(r)[:5] for r in found) == rows
 
 
 def test_stages_keep_columns_and_clean_documents(spark, docs):

@@ -53,6 +53,41 @@ def test_code_search_equals_all_distances(vectors):
     for query, near in found.items():
         assert near == sorted(((known[query] ^ code).bit_count(), i) for i, code in known.items())[:7]
     assert hamming_search.nearest_codes(codes, codes.where("false")).count() == 0
+    assert hamming_search.nearest_codes(codes.where("false"), codes).count() == 0
+
+
+@pytest.mark.parametrize("rows", [3, 14, 60, 3000])
+def test_code_search_in_rounds_and_in_blocks(spark, rows, monkeypatch):
+    """Near, far, equal and repeated codes; small blocks, so that several meet."""
+    monkeypatch.setattr(hamming_search, "CODES_AT_ONCE", 700)
+    monkeypatch.setattr(hamming_search, "QUERIES_AT_ONCE", 5)
+    random = np.random.default_rng(rows)
+    values = random.integers(-2**63, 2**63, rows)
+    values[rows // 2:] = values[:rows - rows // 2] ^ (1 << random.integers(0, 63, rows - rows // 2))
+    values[-rows // 4:] = values[0]
+    known = [(i, int(code)) for i, code in enumerate(values)] + [(0, int(values[0]))]
+    codes = spark.createDataFrame(known, "vec_id long, code long").repartition(3)
+    asked = known[:rows:max(rows // 12, 1)]
+    found = {}
+    for r in hamming_search.nearest_codes(codes, spark.createDataFrame(asked, "vec_id long, code long"), 6).orderBy("place").collect():
+        found.setdefault(r.query_id, []).append((r.distance, r.vec_id))
+    assert found == {i: sorted((((code ^ other) & (1 << 64) - 1).bit_count(), j) for j, other in known)[:6] for i, code in asked}
+
+
+def test_more_vectors_get_finer_buckets_and_miss_no_more(spark):
+    random = np.random.default_rng(1)
+    one, other = random.standard_normal((2, 3000, 48))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.93 * one + np.sqrt(1 - 0.93 ** 2) * other
+    strangers = []
+    for rows in (50_000, 100_000, 3_200_000):
+        plan = vector_dedup.tables_for(rows)
+        cells = vector_dedup.buckets(one, *plan)
+        assert (cells == vector_dedup.buckets(near, *plan)).any(axis=1).mean() > 0.98
+        strangers.append(rows * (cells == vector_dedup.buckets(other, *plan)).sum() / len(one))
+    assert strangers[2] < 64 ** 0.5 * strangers[0]          # 64 times the rows
 
 
 def test_components_of_chains_and_stars(spark):
@@ -66,11 +101,13 @@ def test_sites_are_parted_by_any_public_suffix(spark, tmp_path):
     expected = {"x.a.gov.uk": ("gov.uk", "a.gov.uk"), "a.com.mx": ("com.mx", "a.com.mx"), "me.github.io": ("github.io", "me.github.io"),
                 "github.io": ("github.io", "github.io"), "x.y.co.ck": ("co.ck", "y.co.ck"), "a.www.ck": ("ck", "www.ck"),
                 "ck": ("ck", "ck"), "x.y.a.b.c.jp": ("a.b.c.jp", "y.a.b.c.jp"), "x.b.c.jp": ("jp", "c.jp"), "": ("", ""),
-                "x.example.com": ("com", "example.com"), "a.b.xn--55qx5d.cn": ("xn--55qx5d.cn", "b.xn--55qx5d.cn")}
+                "x.example.com": ("com", "example.com"), "a.b.xn--55qx5d.cn": ("xn--55qx5d.cn", "b.xn--55qx5d.cn"), "a.b.com:8080": ("com", "b.com"),
+                "10.0.0.1:80": ("10.0.0.1", "10.0.0.1"), "11.1.0.1": ("11.1.0.1", "11.1.0.1"), "[::1]:80": ("[::1]", "[::1]")}
     hosts = spark.createDataFrame([(host,) for host in expected], "host string")
     found = url_reputation.registered_domains(hosts, url_reputation.public_suffixes(str(tmp_path / "list")))
     assert {r.host: (r.suffix, r.domain) for r in found.collect()} == expected
-    assert url_reputation.public_suffixes(str(tmp_path / "none")) == list(url_reputation.SECOND_LEVEL)
+    with pytest.raises(FileNotFoundError):
+        url_reputation.public_suffixes(str(tmp_path / "none"))
 
 
 def test_urls_follow_the_longest_rule_and_then_the_record(spark):

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.session import materialize
 
@@ -55,8 +56,10 @@ def assign_shards(docs: DataFrame, most_bytes: int = SHARD_BYTES) -> DataFrame:
                        .where(F.col("bytes") <= most_bytes))
     total = rows.agg(F.sum("bytes")).first()[0] or 0
     more = math.ceil(math.log2(max(total / most_bytes, 1))) + 4
-    named = docs.drop("shard").withColumns({"_hash": _hash_bits(), "_bytes": _text_bytes(),
-                                            "_bucket": F.lit(None).cast("string")})
+    kept = docs.drop("shard").columns
+    # In one column, the documents' own columns can't clash with those needed here.
+    named = docs.select(F.struct(*[docs[c] for c in kept]).alias("row"), _hash_bits().alias("_hash"), _text_bytes().alias("_bytes"),
+                        F.lit(None).cast("string").alias("_bucket"))
     depth = 0
     while depth < HASH_BITS:
         deepest = min(depth + more, HASH_BITS)
@@ -75,8 +78,7 @@ def assign_shards(docs: DataFrame, most_bytes: int = SHARD_BYTES) -> DataFrame:
     number = F.floor(F.monotonically_increasing_id() / each).cast("string")
     own = F.concat(F.col("_hash"), F.lit("."), number)
     fits = F.col("_bytes") <= most_bytes
-    return (named.withColumn("shard", F.concat(F.lit("s"), F.when(fits, F.coalesce("_bucket", own)).otherwise(own)))
-            .drop("_hash", "_bytes", "_bucket"))
+    return named.select("row.*", F.concat(F.lit("s"), F.when(fits, F.coalesce("_bucket", own)).otherwise(own)).alias("shard"))
 
 
 def write_shards(docs: DataFrame, path: str, most_bytes: int = SHARD_BYTES) -> None:
@@ -85,6 +87,10 @@ def write_shards(docs: DataFrame, path: str, most_bytes: int = SHARD_BYTES) -> N
      .write.partitionBy("shard").option("compression", "zstd").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of all shards, with ``shard``; a filter on it reads only those folders."""
-    return spark.read.parquet(path)
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The documents of all shards, with ``shard``; a filter on it reads only those folders.
+
+    ``schema`` is that of the documents written, which an empty table leaves no file to tell.
+    """
+    fields = [field for field in schema if field.name.lower() != "shard"]
+    return spark.read.schema(StructType([*fields, StructField("shard", StringType())])).parquet(path)

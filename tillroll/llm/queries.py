@@ -85,8 +85,9 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard and text size of every document, read back from the shards."""
     path = new_work_dir(spark, "shards")
-    extendible_shards.write_shards(_table(spark, tables_dir, "documents"), path)
-    return extendible_shards.read_shards(spark, path).select(
+    docs = _table(spark, tables_dir, "documents")
+    extendible_shards.write_shards(docs, path)
+    return extendible_shards.read_shards(spark, path, docs.schema).select(
         "doc_id", "shard", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
 
 

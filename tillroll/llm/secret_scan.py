@@ -67,39 +67,42 @@ def _spans(text: str, rank: int, detector: Detector) -> F.Column:
     return F.when(F.col(text).rlike(detector.pattern), read).otherwise(none)
 
 
-def scan(docs: DataFrame, owner: str) -> DataFrame:
-    """The candidates of every whole text, with whoever published it."""
+def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
+    """The candidates of every whole text, with whoever published it and where."""
     rows = docs.select(F.col("doc_id"), F.col(owner).cast("string").alias("owner"),
+                       F.col(repository).cast("string").alias("repository"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     spans = F.concat(*[_spans("text", rank, detector) for rank, detector in enumerate((*BASE, ISSUED))])
-    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "owner", F.array_sort(spans).alias("spans"))
+    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "owner", "repository", F.array_sort(spans).alias("spans"))
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
-    """Find the credentials of every document and count who else publishes them.
+def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = MOST_OWNERS) -> DataFrame:
+    """Find the credentials of every document and count in how many repositories of how many owners each occurs.
 
     Returns ``doc_id``, ``text_hash`` and ``spans``: an array, by start and
     then kind, of ``start``, ``rank``, ``kind``, ``value_start``, ``stop``
-    (code points, end exclusive), ``base`` and ``live``. A credential is live
-    if at most ``most_owners`` owners have it anywhere in the table, however
-    many documents they repeat it in; otherwise it is an example that many
-    have copied. Base kinds are listed either way, issued tokens only if live.
+    (code points, end exclusive), ``base``, ``live``, ``owners`` and
+    ``repositories``. A credential is live if at most ``most_owners`` owners
+    have it anywhere in the table, in however many repositories they repeat
+    it; otherwise it is an example that many have copied. Without a column for
+    repositories, every document is one. Base kinds are listed either way, issued tokens only if live.
 
     A null text is empty. Null owners count as nobody. Every row gives one
     row, repeated ones too; an empty table gives none. Candidates are folded
     by credential and owner before they are counted, so one that a third of
     all documents hold costs a row per task and owner.
     """
-    scanned = materialize(scan(docs, owner))
-    held = scanned.where("size(spans) > 0").select(*KEYS, "owner", F.explode("spans").alias("span"))
+    scanned = materialize(scan(docs, owner, repository))
+    held = scanned.where("size(spans) > 0").select(*KEYS, "owner", "repository", F.explode("spans").alias("span"))
     credential = F.col("span.owned_by").alias("credential")
-    spread = materialize(held.select(credential, "owner").distinct()
-                         .groupBy("credential").agg(F.count("owner").alias("owners")))
+    spread = materialize(held.select(credential, "owner", "repository").distinct()
+                         .groupBy("credential", "owner").agg(F.count("repository").alias("repositories"))
+                         .groupBy("credential").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")))
     live = F.col("owners") <= most_owners
     base = F.col("span.rank") < len(BASE)
     judged = (held.select(*KEYS, credential, "span").distinct().join(spread, "credential").where(base | live)
               .select(*KEYS, F.struct("span.start", "span.rank", "span.kind", "span.value_start", "span.stop",
-                                      base.alias("base"), live.alias("live")).alias("span")))
+                                      base.alias("base"), live.alias("live"), "owners", "repositories").alias("span")))
     found = judged.groupBy(*KEYS).agg(F.array_sort(F.collect_list("span")).alias("found")).toDF("id", "hash", "found")
     none = F.array().cast(found.schema["found"].dataType)
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))

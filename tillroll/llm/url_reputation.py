@@ -17,10 +17,11 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
 
-# Where systems keep the public suffix list, and what stands in for it where it isn't installed.
-SUFFIX_FILE = "/usr/share/publicsuffix/public_suffix_list.dat"
+# Common suffixes of more than one label; pass those of a public suffix list to tell all sites apart.
 SECOND_LEVEL = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "co.in", "co.za", "com.cn")
 
+NUMERIC = r"^(?:[0-9]+(?:\.[0-9]+){3}|\[.*\])$"
+
 
 class Rule(NamedTuple):
     """Allow or block a host, its subdomains and the paths that begin with ``path``."""
@@ -55,10 +56,8 @@ def matching_rule(host: F.Column, path: F.Column, rules: tuple[Rule, ...]) -> tu
     return name, verdict
 
 
-def public_suffixes(path: str = SUFFIX_FILE) -> list[str]:
-    """The rules of a public suffix list, international names in both spellings; a few common ones without the file."""
-    if not Path(path).exists():
-        return list(SECOND_LEVEL)
+def public_suffixes(path: str) -> list[str]:
+    """The rules of a public suffix list file, international names in both spellings."""
     lines = Path(path).read_text("utf-8").splitlines()
     rules = [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
     return sorted({*rules, *(rule.encode("idna").decode() for rule in rules)})
@@ -69,13 +68,15 @@ def registered_domains(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
 
     ``suffixes`` are rules of the public suffix list: ``co.uk``, ``*.ck`` for
     every name below ``ck``, ``!www.ck`` for an exception. The longest that
-    fits counts; without one, the last label is the suffix.
+    fits counts; without one, the last label is the suffix. A port is no part
+    of a name, and a numeric address is a site of its own.
     """
     more = {"*": 1, "!": -1}
     rules = [(rule.lstrip("*!."), more.get(rule[0], 0)) for rule in suffixes if "." in rule]
     table = hosts.sparkSession.createDataFrame(rules, "tail string, more int")
     deepest = max((tail.count(".") + 1 for tail, _ in rules), default=1)
-    labels = F.split("host", r"\.")
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    labels = F.when(name.rlike(NUMERIC), F.array(name)).otherwise(F.split(name, r"\."))
 
     def last(n: F.Column) -> F.Column:
         return F.array_join(F.slice(labels, -n, n), ".")
@@ -88,7 +89,7 @@ def registered_domains(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
              .agg(F.max(F.struct(F.col("more") < 0, taken.alias("taken")))["taken"].alias("taken")))
     taken = F.coalesce("taken", F.lit(1))
     return (hosts.join(found, "host", "left").withColumn("suffix", last(taken))
-            .withColumn("domain", F.when(F.size(labels) > taken, last(taken + 1)).otherwise(F.col("host"))).drop("taken"))
+            .withColumn("domain", F.when(F.size(labels) > taken, last(taken + 1)).otherwise(name)).drop("taken"))
 
 
 def _shrink(groups: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
@@ -133,7 +134,7 @@ def host_reputation(hosts: DataFrame, suffixes: Iterable[str]) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES,
-               most_bad: float = MOST_BAD, suffixes: Iterable[str] | None = None) -> DataFrame:
+               most_bad: float = MOST_BAD, suffixes: Iterable[str] = SECOND_LEVEL) -> DataFrame:
     """Allow or block every page by its address.
 
     ``pages`` has ``page_id`` and ``url``; ``outcomes`` has ``page_id`` and a
@@ -141,8 +142,8 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
     page with several outcomes is bad if one of them is). The longest rule
     that fits decides. Without one, a page is blocked if the lower bound of
     its host's share of bad pages is above ``most_bad``. ``suffixes`` are the
-    public suffixes that part one site from another, by default the installed
-    list.
+    public suffixes that part one site from another, such as those of
+    ``public_suffixes``, by default a few common ones.
 
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict``,
     ``bad_share`` and ``bad_share_low``. Each row of ``pages`` gives one row,
@@ -156,7 +157,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] =
                 .groupBy("page_id").agg(F.max(F.col("bad").cast("int")).alias("bad")))
     hosts = materialize(parts.select("page_id", "host").join(outcomes, "page_id", "left").groupBy("host")
                         .agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")))
-    known = materialize(host_reputation(hosts, public_suffixes() if suffixes is None else suffixes))
+    known = materialize(host_reputation(hosts, suffixes))
     name, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bad_share_low") > most_bad, "block").otherwise("allow")
     return parts.join(known, "host", "left").select("page_id", "host", "path", name.alias("rule"),

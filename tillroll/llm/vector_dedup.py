@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,23 +17,41 @@ from tillroll.llm.workers import importable
 from tillroll.session import materialize
 
 LEAST_COSINE = 0.93
-# A pair at cosine 0.93 shares one of the tables with probability 0.995, one
-# at 0.96 with 0.9998; unrelated directions share a table in 1 of 1,400 cases.
-TABLES, PROJECTIONS, WIDTH = 24, 10, 2.0
+# The width of a bucket in each projection, of how many pairs at the least cosine all tables may miss, and with how many
+# unrelated vectors a vector may share a bucket of one table.
+WIDTH, MOST_MISSED, MOST_STRANGERS = 2.0, 0.005, 40
+LEAST_PROJECTIONS = 8
 SEED = 7
 
 
-def buckets(rows: np.ndarray, tables: int, projections: int, width: float) -> np.ndarray:
+def _meeting(cosine: float) -> float:
+    """The probability that two unit vectors fall into one bucket of a random projection."""
+    reach = WIDTH / math.sqrt(2 - 2 * cosine)
+    beyond = math.erfc(reach / math.sqrt(2))
+    return 1 - beyond - math.sqrt(2 / math.pi) / reach * (1 - math.exp(-reach * reach / 2))
+
+
+def tables_for(rows: int, least_cosine: float = LEAST_COSINE) -> tuple[int, int]:
+    """How many tables to use, of how many projections each, for so many vectors.
+
+    More vectors need more projections, or each would share its buckets with
+    ever more unrelated ones and the compared pairs would grow with the square
+    of the rows. More tables then keep near pairs from being missed.
+    """
+    projections = max(math.ceil(math.log(max(rows / MOST_STRANGERS, 1)) / -math.log(_meeting(0))), LEAST_PROJECTIONS)
+    return math.ceil(math.log(MOST_MISSED) / math.log(1 - _meeting(least_cosine) ** projections)), projections
+
+
+def buckets(rows: np.ndarray, tables: int, projections: int) -> np.ndarray:
     """The bucket of each row of unit vectors in each table, as one integer per table."""
     random = np.random.default_rng(SEED)
     lines = random.standard_normal((rows.shape[1], tables * projections))
-    cells = np.floor((rows @ lines + random.uniform(0, width, tables * projections)) / width).astype(np.int64)
+    cells = np.floor((rows @ lines + random.uniform(0, WIDTH, tables * projections)) / WIDTH).astype(np.int64)
     mix = random.integers(1, 1 << 62, projections) * 2 + 1
     return (cells.reshape(len(rows), tables, projections) * mix).sum(axis=2)
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, tables: int = TABLES,
-                           projections: int = PROJECTIONS, width: float = WIDTH) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least_cosine``.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``. Returns, for every
@@ -54,11 +73,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     folded = materialize(rows.where("node IS NOT NULL").groupBy("node").agg(
         F.count("*").alias("weight"), F.min("vec_id").alias("first_id"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")))
+    tables, projections = tables_for(folded.count(), least_cosine)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for some in batches:
             for _, same in some.groupby(some["embedding"].map(len)):
-                found = buckets(normalized(list(same["embedding"])), tables, projections, width)
+                found = buckets(normalized(list(same["embedding"])), tables, projections)
                 yield pd.DataFrame({"node": np.repeat(same["node"].to_numpy(), tables),
                                     "weight": np.repeat(same["weight"].to_numpy(), tables),
                                     "label": np.repeat(same["label"].to_numpy(), tables),
@@ -77,7 +97,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSIN
     def near(pairs: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if "unit" not in pairs.attrs:
             pairs.attrs["unit"] = normalized(list(pairs["embedding"]))
-            pairs.attrs["cells"] = buckets(pairs.attrs["unit"], tables, projections, width)
+            pairs.attrs["cells"] = buckets(pairs.attrs["unit"], tables, projections)
         unit, cell, table = pairs.attrs["unit"], pairs.attrs["cells"], pairs["in_table"].to_numpy()
         hit = np.einsum("ij,ij->i", unit[a], unit[b]) >= least_cosine
         both = np.flatnonzero(hit)
