@@ -56,6 +56,7 @@ CASES = {
     "run_etl": (jobs.run_etl, L.LOAD_OUTPUTS_SQL, ()),
     "metrics_from_raw": (jobs.metrics_from_raw, L.METRICS_FROM_RAW_SQL, ()),
     "strict_load": (jobs.strict_load, L.STRICT_LOAD_SQL, ()),
+    "recover_rejects": (jobs.recover_rejects, L.RECOVER_REJECTS_SQL, ()),
     "publish_warehouse": (jobs.publish_warehouse, W.PUBLISHED_METRICS_SQL, ()),
     "full_refresh": (jobs.full_refresh, L.FULL_REFRESH_SQL, ()),
     "append_table": (jobs.append_table, L.APPEND_TABLE_SQL, ()),

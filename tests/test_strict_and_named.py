@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from lines import SCHEMA
 from tillroll.operators import quality
+from tillroll.plans.recovery import recover_rejects
 from tillroll.plans.strict_load import strict_load
 from tillroll.sinks import catalog
 from tillroll.sinks.warehouse import TABLES, Warehouse
@@ -83,3 +84,19 @@ def test_quality_report_with_and_without_a_quarantine(spark):
     assert (none.total_bad_records, none.error_distribution, none.status) == (0, {}, found.status)
     missing = quality.data_quality_report(None).first()
     assert (missing.total_bad_records, missing.error_distribution) == (None, None) and "not found" in missing.status
+
+
+def test_lines_are_mended_from_their_invoice(spark, scratch_dir):
+    day, other = "2021-01-04 10:00:00", "2021-01-05 10:00:00"
+    rows = [("1", day, "France", "1"), ("1", None, "France", "1"), ("1", "soon", None, "1"), ("1", day, "FRANCE", "1"),
+            ("2", day, "Spain", "1"), ("2", other, "Spain", "1"), ("2", "soon", "Spain", "1"), ("2", other, None, "1"), ("2", None, None, "1"),
+            ("3", day, None, "1"), ("1", None, "France", "0"), ("4", day, " ", "1"), ("4", day, None, "1"), ("4", None, "Italy", "1")]
+    raw = spark.createDataFrame([(i, "f", no, f"s{i}", "x", quantity, date, "1.50", f"c{i}", country)
+                                 for i, (no, date, country, quantity) in enumerate(rows)], SCHEMA).repartition(3)
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    found = {r.src_order: (r.error, f"{r.transaction_date:%d}", r.country) for r in recover_rejects(spark, raw, warehouse).collect()}
+    assert found == {1: ("InvoiceDate:missing", "04", "France"), 2: ("InvoiceDate:not_timestamp;Country:missing", "04", "France"),
+                     7: ("Country:missing", "05", "Spain"), 13: ("InvoiceDate:missing", "04", "Italy")}
+    facts = {r.customer_id for r in warehouse.read("fact_transactions").collect()}
+    assert facts == {f"C{i}" for i in (0, 1, 2, 3, 4, 5, 7, 11, 13)} == {r.customer_id for r in warehouse.read("dim_customers").collect()}
+    assert {r.row for r in warehouse.read_quarantine().collect()} == {6, 8, 9, 10, 12}

@@ -274,6 +274,21 @@ FROM (
     GROUP BY file_name
 )""")
 
+# Rejected lines whose date and country can be read off the valid lines of their invoice.
+RECOVER_REJECTS_SQL = _with("""
+SELECT * FROM (
+    SELECT j.src_order, j.error,
+           CASE WHEN j.error NOT LIKE '%InvoiceDate:%' THEN j.invoice_ts
+                WHEN (SELECT count(DISTINCT v.invoice_ts) FROM valid v WHERE v.invoice_no = j.invoice_no) = 1
+                THEN (SELECT min(v.invoice_ts) FROM valid v WHERE v.invoice_no = j.invoice_no) END AS transaction_date,
+           CASE WHEN j.error NOT LIKE '%Country:%' THEN j.ctry
+                WHEN (SELECT count(DISTINCT lower(v.ctry)) FROM valid v WHERE v.invoice_no = j.invoice_no AND v.ctry <> '') = 1
+                THEN (SELECT arg_min(v.ctry, v.src_order) FROM valid v WHERE v.invoice_no = j.invoice_no AND v.ctry <> '') END AS country
+    FROM judged j
+    WHERE j.error <> ''
+      AND regexp_replace(j.error, '(InvoiceDate:(missing|not_timestamp)|Country:missing);?', '', 'g') = ''
+) WHERE transaction_date IS NOT NULL AND country IS NOT NULL""")
+
 FULL_REFRESH_SQL = f"WITH {VALIDATED_LINES_CTE},{_stored_counts()}" + """
 SELECT s.table_name, s.n AS rows_before,
        CASE WHEN (SELECT count(*) FROM valid) > 0 THEN b.n ELSE s.n END AS rows_after

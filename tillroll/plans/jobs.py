@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import customers, deliveries, dimensions, ordering, quality, reports, star, validation
-from tillroll.plans import load
+from tillroll.plans import load, recovery
 from tillroll.plans import strict_load as strict
 from tillroll.plans import sql_reports as sql_text_reports
 from tillroll.session import materialize, new_work_dir
@@ -285,6 +285,10 @@ def strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict.strict_load(spark, _lines(spark, tables_dir), _fresh_warehouse(spark))
 
 
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recovery.recover_rejects(spark, _lines(spark, tables_dir), _fresh_warehouse(spark))
+
+
 def publish_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the stored tables as named tables, whose files live in the SQL warehouse folder."""
     named = Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/published-{catalog.DATABASE}")
