@@ -66,6 +66,10 @@ CASES = {
     "cohort_value": (jobs.cohort_value, W.COHORT_VALUE_SQL, ()),
     "resent_files": (jobs.resent_files, W.RESENT_FILES_SQL, ()),
     "customer_history": (jobs.customer_history, L.CUSTOMER_HISTORY_SQL, ()),
+    "customer_segments": (jobs.customer_segments, W.CUSTOMER_SEGMENTS_SQL, ()),
+    "bought_together": (jobs.bought_together, W.BOUGHT_TOGETHER_SQL, ()),
+    "repair_warehouse": (jobs.repair_warehouse, W.REPAIR_WAREHOUSE_SQL, ()),
+    "load_corrections": (jobs.load_corrections, L.LOAD_CORRECTIONS_SQL, ()),
     "write_quarantine": (jobs.write_quarantine, L.QUARANTINE_RECORDS_SQL, (2,)),
 }
 

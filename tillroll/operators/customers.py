@@ -1,4 +1,4 @@
-"""Customers over time: where they were, and what each month's new ones are worth."""
+"""Customers over time: where they were, what each month's new ones are worth, and how they buy."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY_SUM_TYPE
-from tillroll.session import materialize
+from tillroll.operators.running import cut_ranges, totals_before
+from tillroll.session import materialize, stored
 
 
 def customer_history(valid: DataFrame) -> DataFrame:
@@ -54,3 +55,37 @@ def cohort_value(fact: DataFrame) -> DataFrame:
     cohort = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
     return months.select(cohort.alias("cohort_month"), "months_since", "customers", "revenue",
                          F.sum("revenue").over(so_far).cast(MONEY_SUM_TYPE).alias("revenue_to_date"))
+
+
+def _worse(customers: DataFrame, measure: str, better: str, work: str) -> DataFrame:
+    """For each value of a measure, the number of customers whose value is worse."""
+    values = customers.groupBy(measure).agg(F.count("*").alias("holders"))
+    # Fewer days are better, so they are counted from the largest number down.
+    ranked = stored(values.withColumn("rank", F.col(measure) if better == "more" else -F.col(measure)), f"{work}/{measure}")
+    ranged = cut_ranges(ranked, ["rank"], f"{work}/{measure}_ranges")
+    return totals_before(ranged, [], ["rank"], {"worse": ("sum", F.col("holders"))}).select(measure, "worse")
+
+
+def customer_segments(fact: DataFrame, work: str) -> DataFrame:
+    """Each customer's recency, number of invoices and spending, scored from 1 to 5 among all customers.
+
+    A score is 1 plus the whole part of 5 times the share of customers that do
+    strictly worse, so equal values share a score. Values are ranked once each
+    and in ranges, never all customers in one task.
+    """
+    known = fact.where("customer_id IS NOT NULL")
+    # Invoices are made distinct first, so that a large customer is combined in many tasks.
+    invoices = (known.groupBy("customer_id", "invoice_no")
+                .agg(F.max("transaction_date").alias("last"), F.sum("total_amount").alias("spent")))
+    totals = stored(invoices.groupBy("customer_id").agg(
+        F.max("last").alias("last"), F.count("invoice_no").alias("invoices"),
+        F.sum("spent").cast(MONEY_SUM_TYPE).alias("spent")), f"{work}/totals")
+    newest = totals.agg(F.max("last").alias("last"), F.count("*").alias("customers")).collect()[0]
+    scored = stored(totals.select("customer_id", F.date_diff(F.lit(newest["last"]), "last").alias("recency_days"), "invoices", "spent"),
+                    f"{work}/measures")
+    scores = {"recency_days": ("recency_score", "fewer"), "invoices": ("frequency_score", "more"), "spent": ("spend_score", "more")}
+    for measure, (score, better) in scores.items():
+        place = F.call_function("div", F.coalesce("worse", F.lit(0)) * 5, F.lit(newest["customers"]))
+        scored = (scored.join(_worse(scored.select(measure), measure, better, work), measure)
+                  .withColumn(score, (place + 1).cast("int")).drop("worse"))
+    return scored.select("customer_id", "recency_days", "invoices", "spent", *[score for score, _ in scores.values()])

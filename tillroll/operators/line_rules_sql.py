@@ -335,3 +335,14 @@ SELECT customer_id, row_number() OVER periods AS period, country, invoice_ts AS
        lead(invoice_ts) OVER periods AS valid_to
 FROM placed WHERE before IS DISTINCT FROM lower(country)
 WINDOW periods AS (PARTITION BY customer_id ORDER BY invoice_ts, src_order)""")
+
+LOAD_CORRECTIONS_SQL = "WITH invoice_lines AS (SELECT * FROM marketplace_lines)," + VALIDATED_LINES_CTE + """
+, version AS (
+    SELECT j.invoice_no, m.file_name, count(*) FILTER (j.error = '') AS lines,
+           coalesce(sum(v.total_cents), 0) AS revenue,
+           (SELECT min(f.src_order) FROM marketplace_lines f WHERE f.file_name = m.file_name) AS arrived
+    FROM judged j JOIN marketplace_lines m USING (src_order) LEFT JOIN valid v USING (src_order)
+    WHERE j.invoice_no IS NOT NULL GROUP BY j.invoice_no, m.file_name)
+SELECT invoice_no, file_name, count(*) OVER (PARTITION BY invoice_no) AS versions, lines, revenue,
+       lag(revenue) OVER (PARTITION BY invoice_no ORDER BY arrived) AS revenue_before
+FROM version QUALIFY row_number() OVER (PARTITION BY invoice_no ORDER BY arrived DESC) = 1"""

@@ -85,6 +85,26 @@ def _longer(c: str, width: int) -> Column:
     return F.char_length(F.col(c)) > width
 
 
+def row_faults() -> dict[str, dict[str, Column]]:
+    """For each warehouse table, what a row can break by itself: a condition for each check."""
+    no_value = F.lit(False)
+    for c in ("invoice_no", "quantity", "unit_price", "total_amount", "transaction_date"):
+        no_value = no_value | F.col(c).isNull()
+    return {
+        "dim_customers": {
+            "null_key": F.col("customer_id").isNull(),
+            "not_null_violation": F.col("country").isNull(),
+            "too_long": _longer("customer_id", 20) | _longer("country", 100)},
+        "dim_products": {
+            "null_key": F.col("stock_code").isNull(),
+            "too_long": _longer("stock_code", 20)},
+        "fact_transactions": {
+            "null_key": F.col("transaction_id").isNull(),
+            "not_null_violation": no_value,
+            "too_long": _longer("transaction_id", 50) | _longer("invoice_no", 20)
+            | _longer("customer_id", 20) | _longer("stock_code", 20)}}
+
+
 def warehouse_audit(customers: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows breaking each key, not-null, width and reference rule (13 checks)."""
     def count_if(df, checks):
@@ -99,21 +119,10 @@ def warehouse_audit(customers: DataFrame, products: DataFrame, fact: DataFrame)
         return df.select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"),
                          F.col("n").alias("failing_rows"))
 
-    cust = count_if(customers, [
-        ("null_key", F.col("customer_id").isNull()),
-        ("not_null_violation", F.col("country").isNull()),
-        ("too_long", _longer("customer_id", 20) | _longer("country", 100))])
-    prod = count_if(products, [
-        ("null_key", F.col("stock_code").isNull()),
-        ("too_long", _longer("stock_code", 20))])
-    not_null = F.lit(False)
-    for c in ("invoice_no", "quantity", "unit_price", "total_amount", "transaction_date"):
-        not_null = not_null | F.col(c).isNull()
-    facts = count_if(fact, [
-        ("null_key", F.col("transaction_id").isNull()),
-        ("not_null_violation", not_null),
-        ("too_long", _longer("transaction_id", 50) | _longer("invoice_no", 20)
-         | _longer("customer_id", 20) | _longer("stock_code", 20))])
+    faults = row_faults()
+    cust = count_if(customers, faults["dim_customers"].items())
+    prod = count_if(products, faults["dim_products"].items())
+    facts = count_if(fact, faults["fact_transactions"].items())
 
     def orphan_count(key, dim):
         rows = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))

@@ -204,3 +204,53 @@ files AS (
     FROM line GROUP BY file_name),
 named AS (SELECT *, first(file_name) OVER (PARTITION BY content ORDER BY arrived) AS original_file FROM files)
 SELECT file_name, original_file, lines FROM named WHERE file_name <> original_file"""
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH measured AS (
+    SELECT customer_id, date_diff('day', max(transaction_date), max(max(transaction_date)) OVER ()) AS recency_days,
+           count(DISTINCT invoice_no) AS invoices, sum(total_amount) AS spent
+    FROM warehouse_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS spend_score
+FROM measured"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH basket AS (
+    SELECT DISTINCT invoice_no, stock_code FROM warehouse_transactions
+    WHERE invoice_no IS NOT NULL AND stock_code IS NOT NULL),
+pair AS (
+    SELECT a.stock_code, b.stock_code AS other_code, count(*) AS together
+    FROM basket a JOIN basket b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code GROUP BY ALL)
+SELECT stock_code, row_number() OVER best AS position, other_code, together,
+       together / (SELECT count(*) FROM basket WHERE basket.stock_code = pair.stock_code) AS share
+FROM pair WINDOW best AS (PARTITION BY stock_code ORDER BY together DESC, other_code) QUALIFY position <= 10"""
+
+REPAIR_WAREHOUSE_SQL = """
+WITH customers AS (
+    SELECT *, customer_id IS NULL OR country IS NULL OR length(customer_id) > 20 OR coalesce(length(country) > 100, false) AS broken
+    FROM warehouse_customers),
+products AS (
+    SELECT *, stock_code IS NULL OR length(stock_code) > 20 AS broken FROM warehouse_products),
+facts AS (
+    SELECT *, transaction_id IS NULL OR invoice_no IS NULL OR quantity IS NULL OR unit_price IS NULL OR total_amount IS NULL
+              OR transaction_date IS NULL OR length(transaction_id) > 50 OR length(invoice_no) > 20
+              OR coalesce(length(customer_id) > 20, false) OR coalesce(length(stock_code) > 20, false) AS broken
+    FROM warehouse_transactions),
+good_facts AS (
+    SELECT * FROM facts WHERE NOT broken
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_date, invoice_no, customer_id NULLS LAST,
+                               stock_code NULLS LAST, quantity, unit_price, total_amount) = 1),
+change AS (
+    SELECT 'dim_customers' AS table_name, customer_id AS "key", 'broken' AS change, count(*) AS "rows"
+    FROM customers WHERE broken GROUP BY ALL
+    UNION ALL SELECT 'dim_products', stock_code, 'broken', count(*) FROM products WHERE broken GROUP BY ALL
+    UNION ALL SELECT 'fact_transactions', transaction_id, 'broken', count(*) FROM facts WHERE broken GROUP BY ALL
+    UNION ALL SELECT 'dim_customers', customer_id, 'repeated', count(*) - 1 FROM customers WHERE NOT broken GROUP BY ALL
+    UNION ALL SELECT 'dim_products', stock_code, 'repeated', count(*) - 1 FROM products WHERE NOT broken GROUP BY ALL
+    UNION ALL SELECT 'fact_transactions', transaction_id, 'repeated', count(*) - 1 FROM facts WHERE NOT broken GROUP BY ALL
+    UNION ALL SELECT DISTINCT 'dim_customers', customer_id, 'added', 1 FROM good_facts
+    WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers WHERE NOT broken)
+    UNION ALL SELECT DISTINCT 'dim_products', stock_code, 'added', 1 FROM good_facts
+    WHERE stock_code IS NOT NULL AND stock_code NOT IN (SELECT stock_code FROM products WHERE NOT broken))
+SELECT * FROM change WHERE "rows" > 0"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import customers, deliveries, dimensions, ordering, quality, reports, star, validation
-from tillroll.plans import load, recovery
+from tillroll.operators import baskets, customers, deliveries, dimensions, ordering, quality, reports, returns, star, validation
+from tillroll.plans import corrections, load, recovery, repair
 from tillroll.plans import strict_load as strict
 from tillroll.plans import sql_reports as sql_text_reports
 from tillroll.session import materialize, new_work_dir
@@ -371,3 +371,27 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "customer-history")
     customers.customer_history(_valid(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_segments(_fact(spark, tables_dir), new_work_dir(spark, "segments"))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(_fact(spark, tables_dir), new_work_dir(spark, "baskets"))
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "returns")
+    staged = load.stage_lines(spark, _lines(spark, tables_dir), f"{work}/staged", keep=["quantity_num"])
+    return returns.match_returns(staged, work)
+
+
+def load_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries_so_far = T.spread(T.load(spark, tables_dir, T.MARKETPLACE_LINES))
+    return corrections.load_corrections(spark, deliveries_so_far, _fresh_warehouse(spark))
+
+
+def repair_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mend a copy of the stored tables."""
+    return repair.repair_warehouse(_stored_copy(spark, tables_dir))
