@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from lines import EXPECTED_ERRORS, edge_lines
 from tillroll.operators import ordering, star, validation
+from tillroll.plans.load import STAGED_COLUMNS
 
 
 def by_order(df, *cols):
@@ -129,3 +131,11 @@ def test_numbered_facts_are_read_without_a_shuffle_or_sort_of_lines(spark, scrat
     # Lines are aggregated by hash; only the one line of each key that is left is sorted.
     first_step = star.first_attribute(valid, "stock_code", "description")._jdf.queryExecution().executedPlan().toString()
     assert "partial_min(src_order" in next(x for x in first_step.splitlines() if "partial_min" in x and "HashAggregate" in x)
+
+
+def test_line_rules_are_small_enough_to_be_compiled(spark, scratch_dir, capsys):
+    edge_lines(spark).write.parquet(f"{scratch_dir}/lines")
+    lines = spark.read.parquet(f"{scratch_dir}/lines")
+    validation.validate_lines(lines).select(*STAGED_COLUMNS).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets larger methods

@@ -84,7 +84,7 @@ def check_unit_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_storage_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = _staged(spark, tables_dir)
+    staged = load.stage_lines(spark, _lines(spark, tables_dir), new_work_dir(spark, "stage"), keep=["violations"])
     return staged.where(F.size("violations") > 0).select("src_order", "violations")
 
 
