@@ -8,7 +8,8 @@ from decimal import Decimal
 from lines import FIELDS, SCHEMA
 from tillroll.operators import baskets, customers, quality
 from tillroll.plans import repair
-from tillroll.plans.corrections import load_corrections
+from tillroll.plans.corrections import current_lines, invoice_versions, load_corrections
+from tillroll.plans.load import stage_lines
 from tillroll.sinks.warehouse import SCHEMAS, TABLES, Warehouse
 
 
@@ -87,6 +88,15 @@ def test_the_last_version_of_an_invoice_counts_alone(spark, scratch_dir):
         (3, "InvoiceNo:missing"), (5, "Quantity:not_numeric"), (7, "Quantity:not_positive")]
 
 
+def test_invoices_are_not_broadcast(spark, scratch_dir, capsys):
+    staged = stage_lines(spark, delivery(spark, [("z", "1", "2"), ("b", "1", "4")]), f"{scratch_dir}/lines", keep=["file_name"])
+    versions = invoice_versions(staged)
+    for plan in (versions, current_lines(staged, versions.where("current"))):
+        plan.explain()
+        shown = capsys.readouterr().out
+        assert "SortMergeJoin" in shown and "Broadcast" not in shown
+
+
 def test_a_large_invoice_is_paired_in_pieces(spark, scratch_dir):
     rows = [("1", code) for code in "ABCDEFGHIJKLMN"] + [("2", "A"), ("2", "N"), ("2", "N"), ("3", "Z"), (None, "A"), ("4", None), ("4", "A")]
     fact = spark.createDataFrame(rows, "invoice_no string, stock_code string")

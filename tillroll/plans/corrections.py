@@ -27,12 +27,23 @@ def invoice_versions(staged: DataFrame) -> DataFrame:
         F.coalesce(F.sum(amount), F.lit(0)).cast(money.MONEY_SUM_TYPE).alias("revenue"))
     in_order = Window.partitionBy("invoice_no").orderBy("arrived")
     # A null name is a file like any other.
-    arrived = versions.join(files.withColumnRenamed("file_name", "file"), F.col("file_name").eqNullSafe(F.col("file"))).drop("file")
+    arrived = versions.join(files.withColumnRenamed("file_name", "file").hint("merge"), F.col("file_name").eqNullSafe(F.col("file"))).drop("file")
     return arrived.select("invoice_no", "file_name", F.row_number().over(in_order).cast("long").alias("versions"), "lines", "revenue",
                           F.lag("revenue").over(in_order).alias("revenue_before"),
                           F.lead("arrived").over(in_order).isNull().alias("current"))
 
 
+def current_lines(staged: DataFrame, current: DataFrame) -> DataFrame:
+    """The staged lines of current versions, and those without an invoice number.
+
+    ``current`` has a row per invoice. That is small in a Parquet file but not
+    in memory, so it is merged with the lines, never broadcast.
+    """
+    named = current.select(F.col("invoice_no").alias("invoice"), F.col("file_name").alias("file")).hint("merge")
+    replaced = staged.join(named, (F.col("invoice_no") == F.col("invoice")) & F.col("file_name").eqNullSafe(F.col("file")), "left_semi")
+    return replaced.unionByName(staged.where("invoice_no IS NULL"))
+
+
 def load_corrections(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the warehouse's tables and quarantine with the current version of every delivered invoice.
 
@@ -46,8 +57,6 @@ def load_corrections(spark: SparkSession, lines: DataFrame, warehouse: Warehouse
     with work_area(spark, "corrections") as work:
         staged = stage_lines(spark, lines, f"{work}/lines", keep=["file_name"])
         current = stored(invoice_versions(staged).where("current").drop("current"), f"{warehouse.root.rstrip('/')}/invoice_versions")
-        named = current.select(F.col("invoice_no").alias("invoice"), F.col("file_name").alias("file"))
-        replaced = staged.join(named, (F.col("invoice_no") == F.col("invoice")) & F.col("file_name").eqNullSafe(F.col("file")), "left_semi")
-        counted = replaced.unionByName(staged.where("invoice_no IS NULL")).drop("file_name")
+        counted = current_lines(staged, current).drop("file_name")
         write_load(stored(counted, f"{work}/current"), warehouse, load_time(), work)
         return current
