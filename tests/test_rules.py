@@ -98,6 +98,14 @@ def test_dimensions_keep_first_valid_line(spark):
     assert products["A1"] == "Red Mug"
 
 
+def test_first_attributes_are_found_without_joining_all_lines(spark):
+    lines = spark.createDataFrame([(3, "a", "x"), (1, "a", None), (2, "b", "y"), (None, "c", "z"), (0, None, "w"), (4, "b", "v")],
+                                  "src_order long, stock_code string, description string")
+    found = star.first_attribute(lines, "stock_code", "description")
+    assert {tuple(r) for r in found.collect()} == {("a", None), ("b", "y"), (None, "w")} and found.count() == 3
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_custom_rule_adds_a_code_after_builtin_ones(spark):
     from pyspark.sql import functions as F
     rules = [validation.FieldRule("Country", reason="unknown", check=lambda c: c != F.lit("UK"))]
