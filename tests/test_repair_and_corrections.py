@@ -116,3 +116,9 @@ def test_equal_customers_share_a_score(spark, scratch_dir):
     assert found == [("10", 6, 1, Decimal(2), 2, 2, 2), ("11", 6, 1, Decimal(2), 2, 2, 2), ("7", 0, 2, Decimal(10), 4, 5, 4),
                      ("8", 0, 1, Decimal(-1), 4, 2, 1), ("9", 8, 0, Decimal(10), 1, 1, 4)]
     assert customers.customer_segments(fact.where("false"), f"{scratch_dir}/none").collect() == []
+
+
+def test_pairs_are_counted_by_more_tasks_when_there_are_more(spark):
+    rows = spark.range(40).selectExpr("'1' AS invoice_no", "string(id) AS stock_code")
+    plan = baskets._pairs(rows, piece=100, pairs_at_once=10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 78), REPARTITION_BY_NUM") >= 2  # 40 products make 780 pairs
