@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
 from decimal import Decimal
 
 from lines import EXPECTED_ERRORS, edge_lines
+from pyspark.sql import functions as F
+from tillroll.functions import cleaning, money, parsing
 from tillroll.operators import ordering, star, validation
 from tillroll.plans.load import STAGED_COLUMNS
 
@@ -147,3 +150,21 @@ def test_line_rules_are_small_enough_to_be_compiled(spark, scratch_dir, capsys):
     validation.validate_lines(lines).select(*STAGED_COLUMNS).explain(mode="codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000  # the JVM interprets larger methods
+
+
+def test_only_lines_with_other_characters_are_searched_for_all_white_space(spark):
+    texts = spark.createDataFrame([(0, " a\t", "b"), (1, "\u3000a\u00a0", "b"), (2, None, "b"), (3, "a ", "\u00e9")],
+                                  "n int, x string, y string")
+    white_space = cleaning.white_space_in(F.col("x"), F.col("y"))
+    rows = texts.select("n", white_space.alias("w"), cleaning.strip(F.col("x"), white_space).alias("x")).orderBy("n").collect()
+    assert [r.x for r in rows] == ["a", "a", None, "a"]
+    assert [r.w == cleaning.ASCII_WHITE_SPACE for r in rows] == [True, False, True, False]
+
+
+def test_money_limit_is_that_of_the_stored_column(spark):
+    end = 99_999_999.995
+    values = [end, math.nextafter(end, 0), math.nextafter(end, math.inf), -end, math.nextafter(-end, 0), 0.0, math.inf, -math.inf,
+              1e300, math.nan, None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    fits = F.col("x").isNull() | F.isnan("x") | money.to_cents(F.col("x")).isNotNull()
+    assert df.where(parsing.exceeds_money(F.col("x")) == fits).count() == 0
