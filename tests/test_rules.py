@@ -11,7 +11,7 @@ from lines import EXPECTED_ERRORS, edge_lines
 from pyspark.sql import functions as F
 from tillroll.functions import cleaning, money, parsing
 from tillroll.operators import ordering, star, validation
-from tillroll.plans.load import STAGED_COLUMNS
+from tillroll.plans.load import STAGED_COLUMNS, stage_lines
 
 
 def by_order(df, *cols):
@@ -168,3 +168,9 @@ def test_money_limit_is_that_of_the_stored_column(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     fits = F.col("x").isNull() | F.isnan("x") | money.to_cents(F.col("x")).isNotNull()
     assert df.where(parsing.exceeds_money(F.col("x")) == fits).count() == 0
+
+
+def test_numbering_stores_no_texts_that_only_dimensions_hold(spark, scratch_dir):
+    staged = stage_lines(spark, edge_lines(spark), f"{scratch_dir}/lines")
+    star.fact_transactions(validation.valid_lines(staged), work=f"{scratch_dir}/numbering")
+    assert not {"description", "country"} & set(spark.read.parquet(f"{scratch_dir}/numbering/_txn").columns)
