@@ -54,6 +54,17 @@ def test_bpe_automaton_equals_the_library_and_reads_back(docs, none):
     assert bpe_automaton.encode(none, path).count() == 0
 
 
+def test_an_arc_leads_to_the_next_shorter_one():
+    labels = {0: b"a", 1: b"b", 2: b"c", 3: b"ab", 4: b"bc", 5: b"abc"}
+    automaton = bpe_automaton.Automaton(labels, [(1, 2, 4), (0, 1, 3), (0, 4, 5)])
+    arc, tokens = automaton.longest[-1], []
+    while arc:
+        tokens.append(arc[0])
+        arc = arc[-1]
+    assert tokens == [5, 3, 0]
+    assert [automaton.encode(word) for word in (b"abc", b"abbc", b"aab", b"")] == [[5], [3, 4], [0, 3], []]
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     encode, read = tokenizer(name), word_tokenizer(tokenizer_file(name))

@@ -90,18 +90,28 @@ class Automaton:
         self.bans = bans
 
     def _spell(self, labels: dict[int, bytes]) -> None:
-        """A table of steps over bytes that finds the tokens which begin at a position."""
+        """A table of steps over bytes that finds the longest token which begins at a position.
+
+        An arc holds its token, the length of its label, the token's place and
+        bans, and the arc of the next shorter token with which its label begins.
+        """
         self.step: dict[int, int] = {}
-        self.ends = [-1]
+        named, nodes = {}, 1
         for token, label in labels.items():
             node = 0
             for byte in label:
                 key = node << 8 | byte
                 if key not in self.step:
-                    self.step[key] = len(self.ends)
-                    self.ends.append(-1)
+                    self.step[key] = nodes
+                    nodes += 1
                 node = self.step[key]
-            self.ends[node] = token
+            named[node] = token
+        self.longest: list[tuple | None] = [None]
+        for key in self.step:  # in the order of their nodes, so a label's beginning comes before it
+            token, shorter = named.get(len(self.longest)), self.longest[key >> 8]
+            self.longest.append(shorter if token is None else
+                                (token, len(labels[token]), self.place[token], *self.bans[token], shorter))
+        del self.place, self.after, self.bans
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens of a word's only path. Every byte must have a token.
@@ -110,39 +120,34 @@ class Automaton:
         so a position from which the walk fails is never tried again.
         """
         size, at = len(word), 0
-        step, ends, place, bans = self.step.get, self.ends, self.place, self.bans
-        path: list[int] = []
-        choices, dead = [], set()
+        step, longest = self.step.get, self.longest
+        path, dead = [], set()
         starts, stops = (), ()
         while at < size:
-            node, end, arcs = 0, at, []
+            node = 0
             for byte in word[at:]:
-                node = step(node << 8 | byte)
-                if node is None:
+                deeper = step(node << 8 | byte)
+                if deeper is None:
                     break
-                end += 1
-                if ends[node] >= 0:
-                    arcs.append((end, ends[node]))
-            choices.append((at, arcs))
+                node = deeper
+            arc = longest[node]
             while True:
-                at, arcs = choices[-1]
-                if arcs:
-                    end, token = arcs.pop()
-                    if end in dead:
-                        continue
-                    here = place[token]
+                if arc is None:
+                    dead.add(at)
+                    _, length, _, _, _, arc = path.pop()
+                    at -= length
+                    starts, stops = path[-1][3:5] if path else ((), ())
+                    continue
+                _, length, here, next_starts, next_stops, shorter = arc
+                if at + length not in dead:
                     ban = bisect_right(starts, here) - 1
                     if ban < 0 or here >= stops[ban]:
-                        path.append(token)
-                        at = end
-                        starts, stops = bans[token]
+                        path.append(arc)
+                        at += length
+                        starts, stops = next_starts, next_stops
                         break
-                else:
-                    dead.add(at)
-                    choices.pop()
-                    path.pop()
-                    starts, stops = bans[path[-1]] if path else ((), ())
-        return path
+                arc = shorter
+        return [arc[0] for arc in path]
 
 
 class Vocabulary:
