@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from lines import SCHEMA
 from tillroll.operators import quality
+from tillroll.plans import recovery
 from tillroll.plans.recovery import recover_rejects
 from tillroll.plans.strict_load import strict_load
 from tillroll.sinks import catalog
@@ -100,3 +101,19 @@ def test_lines_are_mended_from_their_invoice(spark, scratch_dir):
     facts = {r.customer_id for r in warehouse.read("fact_transactions").collect()}
     assert facts == {f"C{i}" for i in (0, 1, 2, 3, 4, 5, 7, 11, 13)} == {r.customer_id for r in warehouse.read("dim_customers").collect()}
     assert {r.row for r in warehouse.read_quarantine().collect()} == {6, 8, 9, 10, 12}
+
+
+def test_mending_does_not_store_the_valid_lines_again(spark, scratch_dir, monkeypatch):
+    sizes, store = [], recovery.stored
+
+    def counted(df, path):
+        found = store(df, path)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(recovery, "stored", counted)
+    raw = spark.createDataFrame([(i, "f", "1", "s", "x", "1", None if i == 7 else "2021-01-04 10:00:00", "0" if i == 8 else "1.50", "c", "France")
+                                 for i in range(20)], SCHEMA)
+    warehouse = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    assert [r.src_order for r in recover_rejects(spark, raw, warehouse).collect()] == [7]
+    assert (warehouse.count("fact_transactions"), warehouse.read_quarantine().count(), max(sizes)) == (19, 1, 1)

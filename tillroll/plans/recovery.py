@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import validation
-from tillroll.plans.load import load_time, stage_lines, write_load
+from tillroll.plans.load import load_time, stage_lines, write_judged
 from tillroll.session import stored, work_area
 from tillroll.sinks.warehouse import Warehouse
 
@@ -48,9 +48,10 @@ def recover_rejects(spark: SparkSession, lines: DataFrame, warehouse: Warehouse)
     with work_area(spark, "recovery") as work:
         staged = stage_lines(spark, lines, f"{work}/lines")
         mended = stored(mended_lines(staged), f"{work}/mended")
-        rest = staged.where(~validation.is_valid()).join(mended.select("src_order"), "src_order", "left_anti")
-        whole = (staged.where(validation.is_valid()).unionByName(rest)
-                 .unionByName(mended.withColumn("error", F.lit(""))))
-        write_load(stored(whole, f"{work}/whole"), warehouse, load_time(), work)
+        valid, rejected = staged.where(validation.is_valid()), staged.where(~validation.is_valid())
+        rest = stored(rejected.join(mended.select("src_order"), "src_order", "left_anti"), f"{work}/rest")
+        # Only rejected lines are stored again; the valid ones, by far the most, stay where they are staged.
+        accepted = valid.unionByName(mended.withColumn("error", F.lit("")))
+        write_judged(accepted, rest, accepted.count(), rest.count(), warehouse, load_time(), work)
         return stored(mended.select("src_order", "error", F.col("invoice_ts").alias("transaction_date"), "country"),
                       f"{warehouse.root.rstrip('/')}/recovered_lines")
